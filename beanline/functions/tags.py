@@ -58,3 +58,12 @@ def distinct_tokens(text: Column) -> Column:
 def space_pieces(text: Column) -> Column:
     """Pieces of ``text`` split at each single space, untrimmed and case kept."""
     return F.split(text, " ")
+
+
+def tokens_sql(text_sql: str) -> str:
+    """The tokenizer as a DuckDB expression over ``text_sql``, for reference queries."""
+    pattern = delimiter_pattern("re2")
+    return (
+        f"list_filter(regexp_split_to_array(lower(coalesce({text_sql}, '')), '{pattern}'), "
+        f"lambda t: t <> '')"
+    )

@@ -87,3 +87,32 @@ def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected_lines(read_table(spark, data_dir, "coffee_export"))
+
+
+# Reference SQL (DuckDB) for the cleaning rules, over a view named coffee_export.
+_ASCII_WS_SQL = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+
+CLEANED_CATALOG_SQL = f"""
+SELECT line_id, export_file, exported_at, listed_at,
+       trim(title, {_ASCII_WS_SQL}) AS title,
+       trim(roaster_name, {_ASCII_WS_SQL}) AS roaster_name,
+       trim(roaster_country, {_ASCII_WS_SQL}) AS roaster_country,
+       origin_country, origin_region, process,
+       TRY_CAST(NULLIF(regexp_replace(altitude, '[^0-9]', '', 'g'), '') AS BIGINT) AS altitude,
+       sca_points, price_eur,
+       trim(description, {_ASCII_WS_SQL}) AS description,
+       tasting_notes,
+       coalesce(sca_points, 82.0::DOUBLE) AS sca_points_filled,
+       coalesce(price_eur, 18.0::DOUBLE) AS price_eur_filled
+FROM coffee_export
+WHERE roaster_country IS NOT NULL AND origin_country IS NOT NULL AND price_eur IS NOT NULL
+"""
+
+REJECTED_LINES_SQL = """
+SELECT line_id, export_file,
+       roaster_country IS NULL AS missing_roaster_country,
+       origin_country IS NULL AS missing_origin_country,
+       price_eur IS NULL AS missing_price
+FROM coffee_export
+WHERE roaster_country IS NULL OR origin_country IS NULL OR price_eur IS NULL
+"""

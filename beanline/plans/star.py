@@ -126,3 +126,76 @@ def build_coffee_note_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violation counts of the 17 rules over the star built from ``data_dir``."""
     return star_from_dir(spark, data_dir).violations()
+
+
+# Reference SQL (DuckDB): the five star tables as common table expressions over coffee_export.
+def _star_ctes() -> str:
+    from beanline.functions.tags import tokens_sql
+    from beanline.plans.cleaning import CLEANED_CATALOG_SQL
+
+    return f"""
+cleaned AS ({CLEANED_CATALOG_SQL}),
+numbered AS (
+  SELECT row_number() OVER (ORDER BY line_id) AS coffee_id, *,
+         list_distinct({tokens_sql('tasting_notes')}) AS notes
+  FROM cleaned
+),
+roaster AS (
+  SELECT row_number() OVER (ORDER BY roaster_name ASC NULLS LAST, roaster_country ASC NULLS LAST) AS roaster_id,
+         roaster_name, roaster_country
+  FROM (SELECT DISTINCT roaster_name, roaster_country FROM cleaned)
+),
+origin AS (
+  SELECT row_number() OVER (ORDER BY origin_country ASC NULLS LAST, origin_region ASC NULLS LAST) AS origin_id,
+         origin_country, origin_region
+  FROM (SELECT DISTINCT origin_country, origin_region FROM cleaned)
+),
+tasting_note AS (
+  SELECT row_number() OVER (ORDER BY note) AS note_id, note
+  FROM (SELECT DISTINCT unnest(notes) AS note FROM numbered)
+),
+coffee AS (
+  SELECT n.coffee_id, n.title, r.roaster_id, o.origin_id, n.process, n.altitude,
+         n.sca_points, n.price_eur, n.description
+  FROM numbered n
+  JOIN roaster r ON n.roaster_name IS NOT DISTINCT FROM r.roaster_name
+                AND n.roaster_country IS NOT DISTINCT FROM r.roaster_country
+  JOIN origin o ON n.origin_country IS NOT DISTINCT FROM o.origin_country
+               AND n.origin_region IS NOT DISTINCT FROM o.origin_region
+),
+coffee_tasting_note AS (
+  SELECT DISTINCT n.coffee_id, t.note_id
+  FROM (SELECT coffee_id, unnest(notes) AS note FROM numbered) n JOIN tasting_note t USING (note)
+)"""
+
+
+STAR_CTES = _star_ctes()
+
+ROASTER_DIMENSION_SQL = f"WITH {STAR_CTES} SELECT * FROM roaster"
+ORIGIN_DIMENSION_SQL = f"WITH {STAR_CTES} SELECT * FROM origin"
+NOTE_VOCABULARY_SQL = f"WITH {STAR_CTES} SELECT * FROM tasting_note"
+COFFEE_FACT_SQL = f"WITH {STAR_CTES} SELECT * FROM coffee"
+COFFEE_NOTE_BRIDGE_SQL = f"WITH {STAR_CTES} SELECT * FROM coffee_tasting_note"
+
+
+def _rule_sql(rule: Rule) -> str:
+    cols = list(rule.columns)
+    head = f"SELECT '{rule.table}' AS table_name, '{rule.kind}' AS rule, '{','.join(cols)}' AS columns"
+    any_null = " OR ".join(f"{c} IS NULL" for c in cols)
+    if rule.kind == NOT_NULL:
+        return f"{head}, CAST(count(*) FILTER (WHERE {any_null}) AS BIGINT) AS violations FROM {rule.table}"
+    if rule.kind in (PRIMARY_KEY, UNIQUE):
+        bad = f"({any_null}) OR n > 1" if rule.kind == PRIMARY_KEY else f"NOT ({any_null}) AND n > 1"
+        return (
+            f"{head}, CAST(coalesce(sum(n) FILTER (WHERE {bad}), 0) AS BIGINT) AS violations "
+            f"FROM (SELECT {', '.join(cols)}, count(*) AS n FROM {rule.table} GROUP BY ALL)"
+        )
+    on = " AND ".join(f"c.{c} = p.{pc}" for c, pc in zip(cols, rule.parent_columns, strict=True))
+    return (
+        f"{head}, CAST(count(*) AS BIGINT) AS violations FROM {rule.table} c "
+        f"WHERE NOT ({' OR '.join(f'c.{c} IS NULL' for c in cols)}) "
+        f"AND NOT EXISTS (SELECT 1 FROM {rule.parent} p WHERE {on})"
+    )
+
+
+STAR_VIOLATIONS_SQL = f"WITH {STAR_CTES} " + " UNION ALL ".join(_rule_sql(r) for r in STAR_RULES)
