@@ -62,6 +62,40 @@ def _violations(tables: Mapping[str, DataFrame], rule: Rule) -> DataFrame:
     raise ValueError(f"unknown rule kind {rule.kind!r}")
 
 
+def _not_null_counts(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """All NOT NULL rules of one table counted in a single pass over it."""
+    counts = df.agg(
+        *[
+            F.count_if(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in r.columns])).alias(f"v{i}")
+            for i, r in enumerate(rules)
+        ]
+    )
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(r.table).alias("table_name"),
+                F.lit(r.kind).alias("rule"),
+                F.lit(",".join(r.columns)).alias("columns"),
+                F.col(f"v{i}").cast("bigint").alias("violations"),
+            )
+            for i, r in enumerate(rules)
+        ]
+    )
+    return counts.select(F.inline(rows))
+
+
 def check_constraints(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
-    """One row per rule: ``table_name, rule, columns, violations``."""
-    return reduce(DataFrame.unionByName, [_violations(tables, r) for r in rules])
+    """One row per rule: ``table_name, rule, columns, violations``.
+
+    NOT NULL rules of a table share one scan; key rules each need their own
+    grouping or anti-join.
+    """
+    not_null: dict[str, list[Rule]] = {}
+    parts = []
+    for rule in rules:
+        if rule.kind == NOT_NULL:
+            not_null.setdefault(rule.table, []).append(rule)
+        else:
+            parts.append(_violations(tables, rule))
+    parts.extend(_not_null_counts(tables[t], rs) for t, rs in not_null.items())
+    return reduce(DataFrame.unionByName, parts)

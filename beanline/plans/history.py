@@ -6,9 +6,10 @@ NULL matches NULL, while case and inner spacing matter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beanline.operators.numbering import with_gapless_id
 from beanline.plans.cleaning import clean_lines, cleaned_catalog
 from beanline.sources.tables import read_table
 
@@ -120,14 +121,30 @@ class CurrentCatalogTable:
 def listing_price_changes(cleaned: DataFrame) -> DataFrame:
     """Every line at which an offer's price differs from the offer's previous line.
 
-    Lines of an offer are ordered by ``exported_at`` then ``line_id``. Spark's
+    Lines of an offer are ordered by ``exported_at`` then ``line_id``. Instead
+    of a window per offer (one task for an offer holding a large share of all
+    lines), all lines get one gap-free position in (offer, time, line) order;
+    range partitioning splits even the largest offer across tasks, and each
+    line meets its predecessor through an equi-join on position. Spark's
     equality treats NaN as equal to NaN and different from every number.
     """
-    window = Window.partitionBy(*OFFER_KEYS).orderBy("exported_at", "line_id")
-    with_previous = cleaned.select(
-        *OFFER_KEYS, "line_id", "exported_at", "price_eur", F.lag("price_eur").over(window).alias("old_price")
+    order = [
+        *[F.col(k).asc_nulls_last() for k in OFFER_KEYS],
+        F.col("exported_at").asc(),
+        F.col("line_id").asc(),
+    ]
+    lines = cleaned.select(*OFFER_KEYS, "line_id", "exported_at", "price_eur")
+    positioned = with_gapless_id(lines, order, "pos")
+    previous = positioned.select(
+        (F.col("pos") + 1).alias("pos"),
+        *[F.col(k).alias(f"prev_{k}") for k in OFFER_KEYS],
+        F.col("price_eur").alias("old_price"),
     )
-    changed = with_previous.filter(F.col("old_price").isNotNull() & (F.col("old_price") != F.col("price_eur")))
+    paired = positioned.join(previous, "pos")
+    same_offer = F.lit(True)
+    for k in OFFER_KEYS:
+        same_offer = same_offer & F.col(k).eqNullSafe(F.col(f"prev_{k}"))
+    changed = paired.filter(same_offer & (F.col("old_price") != F.col("price_eur")))
     return changed.select(*OFFER_KEYS, "line_id", "exported_at", "old_price", F.col("price_eur").alias("new_price"))
 
 
