@@ -11,7 +11,7 @@ and each id is ``offset + local position + 1``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,19 +38,27 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def with_gapless_id(df: DataFrame, order_by: Sequence[Column | str], id_col: str) -> DataFrame:
+def with_gapless_id(
+    df: DataFrame,
+    order_by: Sequence[Column | str],
+    id_col: str,
+    derived: Mapping[str, Column] | None = None,
+) -> DataFrame:
     """Add ``id_col``: 1..n without gaps following ``order_by`` (sort-order columns allowed).
 
     Ties in ``order_by`` are numbered in an unspecified order, so include a
     unique column when the ids must be repeatable. The result is the same for
     any input order or partitioning.
+
+    ``derived`` columns are computed after the range shuffle and stored with
+    the numbered rows: range partitioning samples its input in a separate
+    pass, so costly expressions placed before it would run twice.
     """
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    tagged = (
-        df.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn(_TAG, F.monotonically_increasing_id())
-    )
+    ranged = df.repartitionByRange(*order)
+    if derived:
+        ranged = ranged.withColumns(dict(derived))
+    tagged = ranged.sortWithinPartitions(*order).withColumn(_TAG, F.monotonically_increasing_id())
     tagged = materialize(tagged, "numbered")
     part = F.shiftrightunsigned(F.col(_TAG), _PARTITION_SHIFT)
     counts = tagged.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias(_COUNT))
@@ -59,4 +67,4 @@ def with_gapless_id(df: DataFrame, order_by: Sequence[Column | str], id_col: str
     offsets = counts.select(_PART, F.coalesce(F.sum(_COUNT).over(preceding), F.lit(0)).alias(_OFFSET))
     numbered = tagged.join(F.broadcast(offsets), part == F.col(_PART))
     ident = (F.col(_OFFSET) + F.col(_TAG).bitwiseAND(F.lit(_LOCAL_MASK)) + F.lit(1)).cast("bigint")
-    return numbered.select(ident.alias(id_col), *[F.col(c) for c in df.columns])
+    return numbered.select(ident.alias(id_col), *[F.col(c) for c in df.columns], *(derived or {}))

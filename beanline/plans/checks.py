@@ -24,11 +24,10 @@ def rejoin_check(star: Star) -> DataFrame:
     NULL-safe, and Spark's equality treats NaN as equal to NaN.
     """
     expected = with_gapless_id(
-        star.cleaned.select(
-            *COMPARED, "line_id", F.array_sort(distinct_tokens(F.col("tasting_notes"))).alias("notes")
-        ),
+        star.cleaned.select(*COMPARED, "line_id", "tasting_notes"),
         [F.col("line_id").asc()],
         "coffee_id",
+        derived={"notes": F.array_sort(distinct_tokens(F.col("tasting_notes")))},
     )
     restored = (
         star.coffee.join(star.roaster, "roaster_id")

@@ -65,8 +65,8 @@ class Star:
     @cached_property
     def numbered(self) -> DataFrame:
         """Cleaned lines with ``coffee_id`` (1..n by ``line_id``) and their distinct note tokens."""
-        with_notes = self.cleaned.withColumn(NOTES, distinct_tokens(F.col("tasting_notes")))
-        return with_gapless_id(with_notes, [F.col("line_id").asc()], "coffee_id")
+        notes = {NOTES: distinct_tokens(F.col("tasting_notes"))}
+        return with_gapless_id(self.cleaned, [F.col("line_id").asc()], "coffee_id", derived=notes)
 
     @cached_property
     def roaster(self) -> DataFrame:
