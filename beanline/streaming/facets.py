@@ -1,11 +1,12 @@
 """Region filter counts kept current as export files arrive.
 
 Each micro-batch counts the cleaned lines of its export files per region and
-writes those counts as its own partition; the current counts are the sum over
-all batches. An export file already counted by an earlier batch (a delivery
-repeated under another name) is skipped, and a re-run batch replaces its own
-partial output, so restarts and repeated deliveries never double count. The
-per-batch state is one row per file and region, however many lines arrive.
+writes those counts as its own partition of a partial-counts table; an export
+file already counted by an earlier batch (a delivery repeated under another
+name) is skipped, and a re-run batch replaces its own partial output, so
+restarts and repeated deliveries never double count. After each batch the
+current counts (the sum over all partials, one row per file and region before
+summing) are republished as a whole, so readers always see a complete table.
 """
 
 from __future__ import annotations
@@ -15,23 +16,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from beanline.plans.cleaning import clean_lines
+from beanline.sources.published import publish_tables, read_published
 from beanline.streaming.batches import earlier_batches, read_batches, write_batch
 from beanline.streaming.cleaning import export_stream
 
+COUNTS = "region_counts"
+
+
+def _sum_partials(spark: SparkSession, partials_path: str) -> DataFrame:
+    return (
+        read_batches(spark, partials_path)
+        .groupBy("origin_region")
+        .agg(F.sum("n_lines").cast("bigint").alias("n_lines"))
+    )
+
 
 def start_facet_counts(
-    spark: SparkSession, landing_dir: str, counts_path: str, checkpoint_dir: str, files_per_batch: int = 1
+    spark: SparkSession, landing_dir: str, counts_dir: str, checkpoint_dir: str, files_per_batch: int = 1
 ) -> StreamingQuery:
-    """Start the stream that maintains per-file region counts at ``counts_path``."""
+    """Start the stream that keeps the region counts below ``counts_dir`` current."""
+    partials = f"{counts_dir.rstrip('/')}/partials"
+    current = f"{counts_dir.rstrip('/')}/current"
 
     def update(batch: DataFrame, batch_id: int) -> None:
         per_file = clean_lines(batch).groupBy("export_file", "origin_region").agg(
             F.count(F.lit(1)).alias("n_lines")
         )
-        earlier = earlier_batches(spark, counts_path, batch_id)
+        earlier = earlier_batches(spark, partials, batch_id)
         if earlier is not None:
             per_file = per_file.join(earlier.select("export_file").distinct(), "export_file", "left_anti")
-        write_batch(per_file, counts_path, batch_id)
+        write_batch(per_file, partials, batch_id)
+        publish_tables(spark, {COUNTS: _sum_partials(spark, partials)}, [COUNTS], current)
 
     return (
         export_stream(spark, landing_dir, files_per_batch)
@@ -41,10 +56,6 @@ def start_facet_counts(
     )
 
 
-def current_counts(spark: SparkSession, counts_path: str) -> DataFrame:
-    """``origin_region, n_lines`` summed over every counted export file."""
-    return (
-        read_batches(spark, counts_path)
-        .groupBy("origin_region")
-        .agg(F.sum("n_lines").cast("bigint").alias("n_lines"))
-    )
+def current_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
+    """``origin_region, n_lines``: the counts published after the latest batch."""
+    return read_published(spark, f"{counts_dir.rstrip('/')}/current", [COUNTS])[COUNTS]
