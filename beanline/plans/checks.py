@@ -65,10 +65,11 @@ def _rejoin_sql() -> str:
     return f"""WITH {STAR_CTES},
 expected AS (SELECT coffee_id, {', '.join(COMPARED)}, list_sort(notes) AS notes FROM numbered),
 restored AS (
-  SELECT c.coffee_id, {', '.join('c.' + x if x in ('title', 'process', 'altitude', 'sca_points', 'price_eur', 'description') else x for x in COMPARED)},
+  SELECT c.coffee_id, c.title, r.roaster_name, r.roaster_country, o.origin_country, o.origin_region,
+         c.process, c.altitude, c.sca_points, c.price_eur, c.description,
          coalesce((SELECT list_sort(list(t.note)) FROM coffee_tasting_note b JOIN tasting_note t USING (note_id)
                    WHERE b.coffee_id = c.coffee_id), []) AS notes
-  FROM coffee c JOIN roaster USING (roaster_id) JOIN origin USING (origin_id)
+  FROM coffee c JOIN roaster r USING (roaster_id) JOIN origin o USING (origin_id)
 )
 SELECT CAST(count(*) AS BIGINT) AS n_cleaned,
        CAST(count(*) FILTER (WHERE {same} AND e.notes = r.notes) AS BIGINT) AS n_restored,

@@ -114,24 +114,76 @@ def _survey(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "penguin_obs")
 
 
-def penguins_head(spark, data_dir): return head(_survey(spark, data_dir))
-def penguins_filter_species(spark, data_dir): return adelie(_survey(spark, data_dir))
-def penguins_filter_island_species(spark, data_dir): return adelie_on_torgersen(_survey(spark, data_dir))
-def penguins_select_columns(spark, data_dir): return species_island_year(_survey(spark, data_dir))
-def penguins_derive_columns(spark, data_dir): return with_bill_cm_and_continent(_survey(spark, data_dir))
-def penguins_derive_select(spark, data_dir): return bill_in_cm(_survey(spark, data_dir))
-def penguins_drop_by_regex(spark, data_dir): return drop_matching(_survey(spark, data_dir))
-def penguins_island_numeric(spark, data_dir): return island_and_numeric(_survey(spark, data_dir))
-def penguins_sort_flipper_asc(spark, data_dir): return by_flipper(_survey(spark, data_dir))
-def penguins_sort_flipper_desc(spark, data_dir): return by_flipper(_survey(spark, data_dir), descending=True)
-def penguins_mean_flipper(spark, data_dir): return mean_flipper(_survey(spark, data_dir))
-def penguins_global_agg(spark, data_dir): return flipper_mean_and_bill_depth_max(_survey(spark, data_dir))
-def penguins_species(spark, data_dir): return species(_survey(spark, data_dir))
-def penguins_species_island(spark, data_dir): return species_and_island(_survey(spark, data_dir))
-def penguins_mean_bill_by_group(spark, data_dir): return mean_bill_by_group(_survey(spark, data_dir))
-def penguins_bill_flipper_by_group(spark, data_dir): return bill_and_flipper_by_group(_survey(spark, data_dir))
-def penguins_max_female_mass_2008(spark, data_dir): return max_female_mass_2008(_survey(spark, data_dir))
-def penguins_max_male_mass_by_year(spark, data_dir): return max_male_mass_by_year(_survey(spark, data_dir))
+def penguins_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    return head(_survey(spark, data_dir))
+
+
+def penguins_filter_species(spark: SparkSession, data_dir: str) -> DataFrame:
+    return adelie(_survey(spark, data_dir))
+
+
+def penguins_filter_island_species(spark: SparkSession, data_dir: str) -> DataFrame:
+    return adelie_on_torgersen(_survey(spark, data_dir))
+
+
+def penguins_select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return species_island_year(_survey(spark, data_dir))
+
+
+def penguins_derive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_bill_cm_and_continent(_survey(spark, data_dir))
+
+
+def penguins_derive_select(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bill_in_cm(_survey(spark, data_dir))
+
+
+def penguins_drop_by_regex(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drop_matching(_survey(spark, data_dir))
+
+
+def penguins_island_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    return island_and_numeric(_survey(spark, data_dir))
+
+
+def penguins_sort_flipper_asc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return by_flipper(_survey(spark, data_dir))
+
+
+def penguins_sort_flipper_desc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return by_flipper(_survey(spark, data_dir), descending=True)
+
+
+def penguins_mean_flipper(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mean_flipper(_survey(spark, data_dir))
+
+
+def penguins_global_agg(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flipper_mean_and_bill_depth_max(_survey(spark, data_dir))
+
+
+def penguins_species(spark: SparkSession, data_dir: str) -> DataFrame:
+    return species(_survey(spark, data_dir))
+
+
+def penguins_species_island(spark: SparkSession, data_dir: str) -> DataFrame:
+    return species_and_island(_survey(spark, data_dir))
+
+
+def penguins_mean_bill_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mean_bill_by_group(_survey(spark, data_dir))
+
+
+def penguins_bill_flipper_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bill_and_flipper_by_group(_survey(spark, data_dir))
+
+
+def penguins_max_female_mass_2008(spark: SparkSession, data_dir: str) -> DataFrame:
+    return max_female_mass_2008(_survey(spark, data_dir))
+
+
+def penguins_max_male_mass_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return max_male_mass_by_year(_survey(spark, data_dir))
 
 
 # Reference SQL (DuckDB) over a view named penguin_obs. Previews and sorts
