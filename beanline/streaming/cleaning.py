@@ -11,7 +11,6 @@ line is lost or written twice. Lateness is irrelevant: nothing is dropped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from beanline.plans.cleaning import CLEANED_COLUMNS, clean_lines
