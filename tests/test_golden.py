@@ -78,3 +78,34 @@ def test_rank_by_profile(star):
     assert got == [("Aricha", 5, 98.0), ("Pitalito", 1, 92.0), ("Bensa", 1, 8.0), ("Mystery", 0, 90.0), ("Blend", 0, 87.0)]
     tokenized = {r.title: r.score for r in recommend.rank_by_profile_tokenized(star.cleaned).collect()}
     assert tokenized["Bensa"] == 3 and tokenized["Mystery"] == 0
+
+
+def test_region_choices(spark, star):
+    from beanline.plans import facets
+
+    assert catalog.list_items(star, []).count() == 5
+    assert facets.facet_points(star.cleaned, []).count() == 0
+    assert facets.facet_points(star.cleaned, ["Huila", "Huila"]).count() == 2
+    assert facets.facet_points(star.cleaned).count() == 4  # the NULL region never passes
+    values = {r.origin_region for r in facets.facet_values(star.cleaned).collect()}
+    assert values == {"Yirgacheffe", "Sidama", "Huila", None}
+
+
+def test_null_region_matches_null_region(spark):
+    # made-up lines: two coffees without a region, one with
+    rows = [
+        (1, "A", "R", "Spain", "Kenya", None, "washed", "1", 80.0, 10.0, None, "plum"),
+        (2, "B", "R", "Spain", "Kenya", None, "washed", "1", 80.0, 10.0, None, "apple"),
+        (3, "C", "R", "Spain", "Kenya", "Nyeri", "washed", "1", 90.0, 10.0, None, "apple"),
+    ]
+    s = Star(clean_lines(export_rows(spark, rows)))
+    got = [(r.coffee_id, r.score) for r in recommend.recommend_similar(s, 2).orderBy("rank").collect()]
+    assert got == [(2, 3), (3, 2), (1, 2)]
+
+
+def test_ties_break_on_lower_id(spark):
+    # made-up lines: six coffees identical but for their ids
+    rows = [(i, f"T{i}", "R", "Spain", "Kenya", "Nyeri", "washed", "1", 85.0, 10.0, None, "plum") for i in range(1, 7)]
+    s = Star(clean_lines(export_rows(spark, rows)))
+    got = [r.similar_id for r in recommend.recommend_similar_all(s).filter("coffee_id = 6").orderBy("rank").collect()]
+    assert got == [1, 2, 3, 4, 5]
