@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from beanline.functions.tags import tokens
 from beanline.operators.normalize import build_vocabulary
+from beanline.operators.partitioning import spread_small_input
 from beanline.sources.tables import read_table
 
 
@@ -17,11 +18,11 @@ def token_occurrences(df: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    return token_occurrences(read_table(spark, data_dir, "documents"), "doc_id", "text")
+    return token_occurrences(spread_small_input(read_table(spark, data_dir, "documents")), "doc_id", "text")
 
 
 def document_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    docs = read_table(spark, data_dir, "documents")
+    docs = spread_small_input(read_table(spark, data_dir, "documents"))
     return build_vocabulary(docs, F.array_distinct(tokens(F.col("text"))), "token_id", "token")
 
 
