@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from beanline.plans.cleaning import CLEANED_COLUMNS, clean_lines
 from beanline.sources.tables import EXPORT_SCHEMA
-from beanline.streaming.batches import earlier_batches, ensure_dir, read_batches, write_batch
+from beanline.streaming.batches import check_resumable, earlier_batches, ensure_dir, read_batches, write_batch
 
 
 def export_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -32,6 +32,7 @@ def start_cleaning(
     spark: SparkSession, landing_dir: str, table_path: str, checkpoint_dir: str, files_per_batch: int = 1
 ) -> StreamingQuery:
     """Start the stream that cleans landing export files into the table at ``table_path``."""
+    check_resumable(spark, table_path, checkpoint_dir)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         cleaned = clean_lines(batch).dropDuplicates(["line_id"])

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from beanline.plans.cleaning import clean_lines
 from beanline.sources.published import publish_tables, read_published
-from beanline.streaming.batches import earlier_batches, read_batches, write_batch
+from beanline.streaming.batches import check_resumable, earlier_batches, read_batches, write_batch
 from beanline.streaming.cleaning import export_stream
 
 COUNTS = "region_counts"
@@ -37,6 +37,7 @@ def start_facet_counts(
     """Start the stream that keeps the region counts below ``counts_dir`` current."""
     partials = f"{counts_dir.rstrip('/')}/partials"
     current = f"{counts_dir.rstrip('/')}/current"
+    check_resumable(spark, partials, checkpoint_dir)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         per_file = clean_lines(batch).groupBy("export_file", "origin_region").agg(

@@ -91,3 +91,13 @@ def test_answer_stream_matches_batch(spark):
     got = sorted(tuple(r) for r in answers_table(spark, f"{work}/answers").collect())
     want = sorted(tuple(r) for r in recommend_for_queries(star, spark.createDataFrame(log, TASTE_QUERY_SCHEMA)).collect())
     assert got == want and len({r[0] for r in got}) == 3
+
+
+def test_refuses_output_without_its_checkpoint(spark):
+    import pytest
+
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    files = export_files(spark)
+    run_with_restart(spark, lambda: start_cleaning(spark, f"{work}/landing", f"{work}/out", f"{work}/ckpt"), files[:2], work)
+    with pytest.raises(ValueError):
+        start_cleaning(spark, f"{work}/landing", f"{work}/out", f"{work}/other-ckpt")
