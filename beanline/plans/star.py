@@ -8,6 +8,7 @@ bridge derive from that numbered table, so their ids always agree.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,6 +98,23 @@ class Star:
         return check_constraints(self.tables(), STAR_RULES)
 
 
+class BuiltStar(Star):
+    """A star whose five tables already exist: published folders or named tables."""
+
+    def __init__(self, tables: Mapping[str, DataFrame]):
+        super().__init__(cleaned=None)
+        missing = set(STAR_TABLES) - set(tables)
+        if missing:
+            raise ValueError(f"missing star tables: {sorted(missing)}")
+        for name in STAR_TABLES:
+            self.__dict__[name] = tables[name]
+
+
+def star_from_catalog(spark: SparkSession, prefix: str = "") -> BuiltStar:
+    """The star read by name from the session catalog (tables or views named ``<prefix><table>``)."""
+    return BuiltStar({name: spark.table(f"{prefix}{name}") for name in STAR_TABLES})
+
+
 def star_from_dir(spark: SparkSession, data_dir: str) -> Star:
     return Star(cleaned_catalog(spark, data_dir))
 

@@ -80,3 +80,19 @@ def test_publish_switches_versions(spark):
     from beanline.sources.published import read_published
 
     assert read_published(spark, work, ["t"])["t"].count() == 2
+
+
+def test_published_star_reads_by_name(spark):
+    from beanline.plans import catalog
+    from beanline.plans.star import star_from_catalog
+    from beanline.sources.published import register_views
+
+    work = tempfile.mkdtemp(prefix="publish-test-")
+    star = Star(clean_lines(export_rows(spark, GOLDEN)))
+    publish_tables(spark, star.tables(), list(star.tables()), work)
+    register_views(published_star(spark, work), prefix="shop_")
+    named = star_from_catalog(spark, prefix="shop_")
+    assert sorted(tuple(r) for r in catalog.list_items(named).collect()) == sorted(
+        tuple(r) for r in catalog.list_items(star).collect()
+    )
+    assert spark.sql("SELECT count(*) FROM shop_coffee_tasting_note").first()[0] == 10
