@@ -59,3 +59,15 @@ def test_chained_questions(spark):
     assert female == {"Dream": 3900, "Biscoe": 5200}
     male = [tuple(r) for r in penguins.max_male_mass_by_year(survey(spark)).orderBy("position").collect()]
     assert male == [(1, "Torgersen", 2007, 3750), (2, "Dream", 2009, 4000), (3, "Biscoe", 2009, 5800)]
+
+
+def test_head_rows_come_from_the_input(spark):
+    from collections import Counter
+
+    rows = [tuple(r) for r in penguins.head(survey(spark)).collect()]
+    assert len(rows) == 5
+    available = Counter(ROWS)
+    for row, n in Counter(rows).items():
+        assert n <= available[row]
+    few = spark.createDataFrame(ROWS[:3], PENGUIN_SCHEMA)
+    assert penguins.head(few).count() == 3
