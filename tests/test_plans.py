@@ -44,3 +44,25 @@ def test_region_filter_reaches_the_scan(spark, tmp_path):
     text = plan_of(points)
     assert "PushedFilters: [In(origin_region" in text or "PushedFilters: [IsNotNull(origin_region), EqualTo(origin_region" in text
     assert "ReadSchema: struct<line_id:bigint,origin_region:string,sca_points:double,price_eur:double>" in text
+
+
+def test_no_pairs_and_no_raw_rows_in_one_partition(star):
+    from beanline.plans import checks, summaries
+
+    jobs = [
+        catalog.item_detail_all(star),
+        catalog.item_profile_all(star),
+        recommend.recommend_similar_all(star),
+        recommend.rank_by_profile(star.cleaned),
+        summaries.roaster_summary(star),
+        summaries.price_points_fit(star.cleaned),
+        checks.rejoin_check(star),
+        star.violations(),
+    ]
+    for df in jobs:
+        lines = plan_of(df).split("\n")
+        assert not any("CartesianProduct" in l or "BroadcastNestedLoopJoin" in l for l in lines)
+        for i, line in enumerate(lines):
+            if "Exchange SinglePartition" in line:
+                # only aggregated rows (per-partition counts, partial totals) meet in one task
+                assert "HashAggregate" in lines[i + 1], lines[i + 1]
