@@ -50,3 +50,24 @@ def test_tokens_examples(spark):
     assert one(spark, tokens, " \t ") == []
     assert one(spark, tokens, None) == []
     assert one(spark, distinct_tokens, "Citrus citrus CITRUS") == ["citrus"]
+
+
+def test_tokens_agree_with_python_splitting(spark):
+    import re
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    # made-up note text: letters (some accented), delimiters and Unicode spaces
+    alphabet = list("abcXYZéÈ") + [",", "/", ";", " ", "\t", "\n", "\xa0", " ", "　", "\x1c", "\x85"]
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(st.text(alphabet=alphabet, max_size=30), min_size=20, max_size=20))
+    def check(texts):
+        df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+        got = {r.i: r.k for r in df.select("i", tokens(F.col("t")).alias("k")).collect()}
+        for i, text in enumerate(texts):
+            expected = [w.lower() for piece in re.split("[,/;]", text) for w in piece.split()]
+            assert got[i] == expected, repr(text)
+
+    check()
