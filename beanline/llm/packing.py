@@ -37,6 +37,13 @@ _PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 _ID = np.dtype("<u2")
 
 
+def _byte_letters() -> dict[int, int]:
+    """The letter that byte-level vocabularies write for each byte: itself if printable, or else a spare one."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    spare = [b for b in range(256) if b not in printable]
+    return {b: b for b in printable} | {b: 256 + i for i, b in enumerate(spare)}
+
+
 class WordTokenizer:
     """Ids of whole texts, word by word.
 
@@ -50,8 +57,14 @@ class WordTokenizer:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._split = self._tokenizer.model.tokenize
+        self._letters = _byte_letters()
         self._known: dict[str, bytes] = {}
 
+    def _ids_of(self, word: str) -> bytes:
+        letters = word.encode("utf-8", "replace").decode("latin-1").translate(self._letters)
+        return np.array([t.id for t in self._split(letters)], _ID).tobytes()
+
     def encode(self, text: str) -> bytes:
         """Ids as little-endian 16-bit numbers, without special tokens added."""
         if any(s in text for s in self._special):
@@ -64,9 +77,8 @@ class WordTokenizer:
             if len(known) > _REMEMBERED:
                 known.clear()
                 new = set(words)
-            ordered = list(new)
-            for word, found in zip(ordered, self._tokenizer.encode_batch(ordered, add_special_tokens=False)):
-                known[word] = np.array(found.ids, _ID).tobytes()
+            for word in new:
+                known[word] = self._ids_of(word)
         return b"".join([known[w] for w in words])
 
 
