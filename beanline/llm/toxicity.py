@@ -156,16 +156,16 @@ def _describe(costs: np.ndarray):
     return describe
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.1, rounds: int = 25) -> np.ndarray:
-    """Weights of a logistic regression, the last one being the constant."""
+def fit_logistic(x: np.ndarray, y: np.ndarray, times: np.ndarray, penalty: float = 0.1, rounds: int = 25) -> np.ndarray:
+    """Weights of a logistic regression on rows that occur ``times`` times; the last one is the constant."""
     x = np.column_stack([x, np.ones(len(x), x.dtype)])
     w = np.zeros(x.shape[1])
     ridge = np.full(x.shape[1], penalty)
     ridge[-1] = 1e-6
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (y - p) - ridge * w
-        curve = (x.T * (p * (1 - p))) @ x + np.diag(ridge)
+        slope = x.T @ (times * (y - p)) - ridge * w
+        curve = (x.T * (times * p * (1 - p))) @ x + np.diag(ridge)
         step = np.linalg.solve(curve, slope)
         w += step
         if np.abs(step).max() < 1e-4:
@@ -197,11 +197,13 @@ def fit_toxicity(labelled: DataFrame, costs: np.ndarray) -> dict[str, float]:
     names = [r["start"] for r in telling.select("start").collect()]
     place = {name: i for i, name in enumerate(names)}
     chosen = F.array(*[F.lit(n) for n in names]).cast("array<string>")
-    rows = described.select("toxic", F.array_intersect("starts", chosen).alias("starts")).toPandas()
+    # Most documents have few telling words, so there are far fewer different rows than documents.
+    kinds = described.groupBy("toxic", F.array_intersect("starts", chosen).alias("starts"))
+    rows = kinds.agg(F.count(F.lit(1)).alias("times")).orderBy("toxic", "starts").toPandas()
     x = np.zeros((len(rows), len(names)), np.float32)
     for i, found in enumerate(rows["starts"]):
         x[i, [place[s] for s in found]] = 1
-    weights = fit_logistic(x, rows["toxic"].to_numpy(float))
+    weights = fit_logistic(x, rows["toxic"].to_numpy(float), rows["times"].to_numpy(float))
     return dict(zip([*names, ""], map(float, weights)))
 
 
