@@ -25,6 +25,7 @@ _TAG = "__beanline_tag"
 _PART = "__beanline_part"
 _COUNT = "__beanline_count"
 _OFFSET = "__beanline_offset"
+_SPREAD = "__beanline_spread"
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
@@ -55,7 +56,8 @@ def with_gapless_id(
     pass, so costly expressions placed before it would run twice.
     """
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    ranged = df.repartitionByRange(*order)
+    # Rows with equal sort keys are told apart by their place in the input, so they spread too.
+    ranged = df.withColumn(_SPREAD, F.monotonically_increasing_id()).repartitionByRange(*order, _SPREAD).drop(_SPREAD)
     if derived:
         ranged = ranged.withColumns(dict(derived))
     tagged = ranged.sortWithinPartitions(*order).withColumn(_TAG, F.monotonically_increasing_id())

@@ -42,10 +42,13 @@ def rejoin_check(star: Star) -> DataFrame:
     same = F.lit(True)
     for c in (*COMPARED, "notes"):
         same = same & F.col(c).eqNullSafe(F.col(f"r_{c}"))
-    compared = expected.join(restored, "coffee_id", "left")
+    # A line is restored by exactly one coffee row; a repeated row would double it on rejoining.
+    compared = expected.join(restored, "coffee_id", "left").groupBy("coffee_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.coalesce(same, F.lit(False))).alias("equal")
+    )
     return compared.agg(
         F.count(F.lit(1)).alias("n_cleaned"),
-        F.count_if(F.coalesce(same, F.lit(False))).alias("n_restored"),
+        F.count_if((F.col("rows") == 1) & (F.col("equal") == 1)).alias("n_restored"),
     ).select(
         F.col("n_cleaned").cast("bigint"),
         F.col("n_restored").cast("bigint"),

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beanline.functions.text import digits_as_bigint, fill_null, strip_ascii
-from beanline.session import scratch_path
+from beanline.session import stable_path
+from beanline.sources.published import publish_tables
 from beanline.sources.tables import read_exports, read_table, table_path
 
 # Defaults for missing cupping scores and prices.
@@ -28,6 +29,12 @@ CLEANED_COLUMNS = [
     "sca_points", "price_eur", "description", "tasting_notes", "sca_points_filled",
     "price_eur_filled",
 ]
+CLEANED_SCHEMA = (
+    "line_id bigint, export_file string, exported_at timestamp, listed_at timestamp, title string, "
+    "roaster_name string, roaster_country string, origin_country string, origin_region string, process string, "
+    "altitude bigint, sca_points double, price_eur double, description string, tasting_notes string, "
+    "sca_points_filled double, price_eur_filled double"
+)
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
@@ -80,8 +87,11 @@ def clean_exports(spark: SparkSession, source_path: str, output_path: str) -> Da
 
 
 def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaning job over ``coffee_export`` in ``data_dir``, written below the shared folder."""
-    return clean_exports(spark, table_path(data_dir, "coffee_export"), scratch_path(spark, "cleaned_catalog"))
+    """The cleaning job over ``coffee_export`` in ``data_dir``; its output replaces the previous one."""
+    cleaned = clean_lines(read_exports(spark, table_path(data_dir, "coffee_export"))).select(*CLEANED_COLUMNS)
+    folder = stable_path(spark, "cleaned_catalog")
+    version = publish_tables(spark, {"cleaned": cleaned}, ["cleaned"], folder)
+    return spark.read.parquet(f"{folder}/{version}/cleaned")
 
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,15 @@ NULL matches NULL, while case and inner spacing matter.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beanline.operators.numbering import with_gapless_id
 from beanline.plans.cleaning import clean_lines, cleaned_catalog
-from beanline.session import scratch_path
+from beanline.session import stable_path
 from beanline.sources.tables import read_table
 
 OFFER_KEYS = ("roaster_name", "roaster_country", "title")
@@ -55,67 +58,43 @@ def merge_offers(current: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def merge_exports(current: DataFrame, merged_files: DataFrame, export_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merge raw export lines into the current catalog.
-
-    ``merged_files`` lists the export files already merged (column
-    ``export_file``); lines of those files are skipped, so merging an export
-    again changes nothing. Returns the new current catalog and file list.
-    """
-    fresh = export_lines.join(merged_files, "export_file", "left_anti")
-    merged = merge_offers(current, offers_of(clean_lines(fresh)))
-    files = merged_files.unionByName(fresh.select("export_file").distinct())
-    return merged, files
-
-
-def empty_current(spark: SparkSession, like: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """An empty current catalog and file list with the right schemas."""
-    offers = offers_of(clean_lines(like)).limit(0)
-    files = like.select("export_file").limit(0)
-    return offers, files
-
-
 class CurrentCatalogTable:
     """The current catalog stored as numbered versions below ``table_dir``.
 
-    Each merge writes a complete new version (offers and merged file list), so
-    readers of an older version are never disturbed and a failed merge leaves
-    the previous version in place.
+    Each merge writes a new version: the offers, and the keys of the lines it added. Lines merged
+    before are skipped by key, so an export may arrive in parts or again. Readers of an older
+    version are never disturbed. A version counts once its offers are complete, and every attempt
+    has a folder of its own, so a failed merge can simply be repeated.
     """
 
     def __init__(self, spark: SparkSession, table_dir: str):
         self.spark = spark
         self.table_dir = table_dir.rstrip("/")
 
-    def _versions(self) -> list[int]:
+    def _versions(self) -> list[str]:
+        """Folders of the complete versions, oldest first."""
         jvm = self.spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(self.table_dir)
         fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         if not fs.exists(path):
             return []
-        found = []
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "offers/_SUCCESS")
-            if name.startswith("v") and name[1:].isdigit() and fs.exists(done):
-                found.append(int(name[1:]))
-        return sorted(found)
-
-    def read(self, like: DataFrame) -> tuple[DataFrame, DataFrame]:
-        versions = self._versions()
-        if not versions:
-            return empty_current(self.spark, like)
-        base = f"{self.table_dir}/v{versions[-1]:06d}"
-        return self.spark.read.parquet(f"{base}/offers"), self.spark.read.parquet(f"{base}/files")
+        found = [status.getPath() for status in fs.listStatus(path)]
+        done = [p.getName() for p in found if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "offers/_SUCCESS"))]
+        return [f"{self.table_dir}/{name}" for name in sorted(done)]
 
     def merge(self, export_lines: DataFrame) -> DataFrame:
-        """Merge ``export_lines`` (any number of export files) and publish a new version."""
-        current, files = self.read(export_lines)
-        merged, merged_files = merge_exports(current, files, export_lines)
+        """Merge ``export_lines`` (whole export files or parts of them) and publish a new version."""
         versions = self._versions()
-        base = f"{self.table_dir}/v{(versions[-1] + 1 if versions else 1):06d}"
-        merged_files.distinct().write.parquet(f"{base}/files")
-        merged.write.parquet(f"{base}/offers")
+        fresh = clean_lines(export_lines).dropDuplicates(["line_id"])
+        if versions:
+            merged = self.spark.read.parquet(*[f"{v}/lines" for v in versions])
+            fresh = fresh.join(merged, "line_id", "left_anti")
+        offers = offers_of(fresh)
+        if versions:
+            offers = merge_offers(self.spark.read.parquet(f"{versions[-1]}/offers"), offers)
+        base = f"{self.table_dir}/v{len(versions) + 1:06d}-{uuid.uuid4().hex[:12]}"
+        fresh.select("line_id").write.parquet(f"{base}/lines")
+        offers.write.parquet(f"{base}/offers")
         return self.spark.read.parquet(f"{base}/offers").select(*CURRENT_COLUMNS)
 
 
@@ -150,8 +129,9 @@ def listing_price_changes(cleaned: DataFrame) -> DataFrame:
 
 
 def upsert_current_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every export of ``coffee_export`` into a new current-catalog table below the shared folder."""
-    table = CurrentCatalogTable(spark, scratch_path(spark, "current_catalog"))
+    """Merge every export of ``coffee_export`` into the current-catalog table of that data folder."""
+    name = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    table = CurrentCatalogTable(spark, stable_path(spark, f"current_catalog-{name}"))
     return table.merge(read_table(spark, data_dir, "coffee_export"))
 
 

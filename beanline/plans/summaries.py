@@ -25,7 +25,7 @@ def nan_poisoned_min(col: str) -> Column:
 
 def note_popularity(star: Star) -> DataFrame:
     """Number of coffees carrying each vocabulary note."""
-    counts = star.coffee_tasting_note.groupBy("note_id").agg(F.count_distinct("coffee_id").alias("n_coffees"))
+    counts = star.coffee_tasting_note.groupBy("note_id").agg(F.count(F.lit(1)).alias("n_coffees"))
     return star.tasting_note.join(counts, "note_id").select("note_id", "note", "n_coffees")
 
 
@@ -106,8 +106,10 @@ def price_points_fit(cleaned: DataFrame) -> DataFrame:
         F.avg(y).alias("my"),
         F.covar_pop(x, y).alias("cxy"),
         F.var_pop(x).alias("vx"),
+        # Merging partial variances leaves rounding errors, so equal scores are told by their range.
+        (F.min(x) < F.max(x)).alias("spread"),
     )
-    defined = (F.col("n_points") >= 2) & (F.col("vx") > 0)
+    defined = F.coalesce(F.col("spread"), F.lit(False))
     slope = F.when(defined, F.col("cxy") / F.col("vx"))
     return stats.select(
         "origin_country",

@@ -51,6 +51,16 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def stable_path(spark: SparkSession, label: str) -> str:
+    """A path for output that later applications find again and replace.
+
+    It lies directly below the configured ``spark.checkpoint.dir``. A local session without the
+    setting has only its private folder, which ends with it.
+    """
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return f"{(configured or shared_dir(spark)).rstrip('/')}/{label}"
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique path below the shared folder."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"

@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from beanline.plans.cleaning import CLEANED_COLUMNS, clean_lines
+from beanline.plans.cleaning import CLEANED_COLUMNS, CLEANED_SCHEMA, clean_lines
 from beanline.sources.tables import EXPORT_SCHEMA
-from beanline.streaming.batches import check_resumable, earlier_batches, ensure_dir, read_batches, write_batch
+from beanline.streaming.batches import check_resumable, ensure_dir, read_batches, unseen_rows, write_batch
 
 
 def export_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -35,14 +35,8 @@ def start_cleaning(
     check_resumable(spark, table_path, checkpoint_dir)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        cleaned = clean_lines(batch).dropDuplicates(["line_id"])
-        earlier = earlier_batches(spark, table_path, batch_id)
-        if earlier is not None:
-            # Only the export files of this batch can hold its lines again.
-            files = cleaned.select("export_file").distinct()
-            seen = earlier.join(files, "export_file", "left_semi").select("line_id")
-            cleaned = cleaned.join(seen, "line_id", "left_anti")
-        write_batch(cleaned.select(*CLEANED_COLUMNS), table_path, batch_id)
+        fresh = unseen_rows(clean_lines(batch), "line_id", "exported_at", f"{checkpoint_dir}-lines", batch_id)
+        write_batch(fresh.select(*CLEANED_COLUMNS), table_path, batch_id)
 
     return (
         export_stream(spark, landing_dir, files_per_batch)
@@ -53,4 +47,4 @@ def start_cleaning(
 
 
 def cleaned_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_batches(spark, table_path).select(*CLEANED_COLUMNS)
+    return read_batches(spark, table_path, CLEANED_SCHEMA).select(*CLEANED_COLUMNS)

@@ -1,12 +1,10 @@
 """Region filter counts kept current as export files arrive.
 
-Each micro-batch counts the cleaned lines of its export files per region and
-writes those counts as its own partition of a partial-counts table; an export
-file already counted by an earlier batch (a delivery repeated under another
-name) is skipped, and a re-run batch replaces its own partial output, so
-restarts and repeated deliveries never double count. After each batch the
-current counts (the sum over all partials, one row per file and region before
-summing) are republished as a whole, so readers always see a complete table.
+Each micro-batch counts, per region, the cleaned lines that no earlier batch
+counted, and writes those counts as its own partition. Lines are told apart by
+their key, so a file may arrive in parts, twice in one batch, or again later,
+and a re-run batch replaces its own output. After each batch the current
+counts are republished as a whole, so readers always see a complete table.
 """
 
 from __future__ import annotations
@@ -17,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from beanline.plans.cleaning import clean_lines
 from beanline.sources.published import publish_tables, read_published
-from beanline.streaming.batches import check_resumable, earlier_batches, read_batches, write_batch
+from beanline.streaming.batches import check_resumable, read_batches, unseen_rows, write_batch
 from beanline.streaming.cleaning import export_stream
 
 COUNTS = "region_counts"
@@ -25,7 +23,7 @@ COUNTS = "region_counts"
 
 def _sum_partials(spark: SparkSession, partials_path: str) -> DataFrame:
     return (
-        read_batches(spark, partials_path)
+        read_batches(spark, partials_path, "origin_region string, n_lines bigint")
         .groupBy("origin_region")
         .agg(F.sum("n_lines").cast("bigint").alias("n_lines"))
     )
@@ -40,13 +38,8 @@ def start_facet_counts(
     check_resumable(spark, partials, checkpoint_dir)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        per_file = clean_lines(batch).groupBy("export_file", "origin_region").agg(
-            F.count(F.lit(1)).alias("n_lines")
-        )
-        earlier = earlier_batches(spark, partials, batch_id)
-        if earlier is not None:
-            per_file = per_file.join(earlier.select("export_file").distinct(), "export_file", "left_anti")
-        write_batch(per_file, partials, batch_id)
+        fresh = unseen_rows(clean_lines(batch), "line_id", "exported_at", f"{checkpoint_dir}-lines", batch_id)
+        write_batch(fresh.groupBy("origin_region").agg(F.count(F.lit(1)).alias("n_lines")), partials, batch_id)
         publish_tables(spark, {COUNTS: _sum_partials(spark, partials)}, [COUNTS], current)
 
     return (

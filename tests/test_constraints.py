@@ -61,6 +61,7 @@ def test_publish_only_when_clean(spark):
     assert sum(r.violations for r in first.collect()) == 0
     tables = published_star(spark, f"{work}/published")
     assert tables["coffee"].count() == 5
+    published = sorted(os.listdir(f"{work}/published"))
     # a made-up line with a NULL title blocks publishing and keeps the old tables
     dirty = export_rows(spark, GOLDEN + [(9, None, "Alto", "Spain", "Kenya", "Nyeri", "washed", "1", 80.0, 9.0, None, "plum")])
     dirty.write.parquet(f"{work}/dirty_exports")
@@ -68,7 +69,7 @@ def test_publish_only_when_clean(spark):
     assert counts(second)[("coffee", "not_null", "title")] == 1
     again = published_star(spark, f"{work}/published")
     assert again["coffee"].count() == 5
-    assert sorted(os.listdir(f"{work}/published")) == sorted(os.listdir(f"{work}/published"))
+    assert sorted(os.listdir(f"{work}/published")) == published
 
 
 def test_publish_switches_versions(spark):

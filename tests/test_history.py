@@ -48,3 +48,14 @@ def test_price_changes(spark):
     assert [(i, t) for i, t, _, _ in got] == [(6, None), (7, "A"), (8, "B")]
     b = [g for g in got if g[1] == "B"][0]
     assert math.isnan(b[2]) and b[3] == 9.0
+
+
+def test_a_file_may_be_merged_in_parts_and_a_failed_merge_again(spark):
+    files = exports(spark)
+    folder = tempfile.mkdtemp(prefix="current-test-")
+    table = CurrentCatalogTable(spark, folder)
+    table.merge(files[2].where("line_id = 7"))
+    # a merge that stopped before its offers were complete
+    files[2].select("line_id").write.parquet(f"{folder}/v000002-stopped/lines")
+    merged = table.merge(files[2])
+    assert snapshot(merged) == snapshot(offers_of(clean_lines(files[2])))

@@ -101,3 +101,36 @@ def test_refuses_output_without_its_checkpoint(spark):
     run_with_restart(spark, lambda: start_cleaning(spark, f"{work}/landing", f"{work}/out", f"{work}/ckpt"), files[:2], work)
     with pytest.raises(ValueError):
         start_cleaning(spark, f"{work}/landing", f"{work}/out", f"{work}/other-ckpt")
+
+
+def test_parts_and_copies_of_a_file_count_once(spark):
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    file = export_files(spark)[0]
+    query = start_facet_counts(spark, f"{work}/landing", f"{work}/counts", f"{work}/ckpt", files_per_batch=2)
+    # two copies of the first part may land in one batch; the second part comes later, then all of it
+    land(file.where("line_id <= 3"), f"{work}/landing", "part-1.parquet")
+    land(file.where("line_id <= 3"), f"{work}/landing", "part-1-copy.parquet")
+    query.processAllAvailable()
+    land(file.where("line_id > 3"), f"{work}/landing", "part-2.parquet")
+    land(file, f"{work}/landing", "whole.parquet")
+    query.processAllAvailable()
+    query.stop()
+    got = {r.origin_region: r.n_lines for r in current_counts(spark, f"{work}/counts").collect()}
+    assert got == {"Yirgacheffe": 1, "Sidama": 1, "Huila": 2, None: 1}
+
+
+def test_streams_go_on_after_a_batch_without_rows(spark):
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    file = export_files(spark)[0]
+    clean = start_cleaning(spark, f"{work}/landing", f"{work}/out", f"{work}/ckpt")
+    facets = start_facet_counts(spark, f"{work}/landing", f"{work}/counts", f"{work}/facet-ckpt")
+    land(file.where("price_eur is null"), f"{work}/landing", "nothing-valid.parquet")
+    clean.processAllAvailable()
+    facets.processAllAvailable()
+    assert cleaned_table(spark, f"{work}/out").count() == 0
+    land(file, f"{work}/landing", "all.parquet")
+    for query in (clean, facets):
+        query.processAllAvailable()
+        query.stop()
+    assert cleaned_table(spark, f"{work}/out").count() == 5
+    assert sum(r.n_lines for r in current_counts(spark, f"{work}/counts").collect()) == 5
