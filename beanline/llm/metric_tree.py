@@ -72,6 +72,8 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int = RESULTS) -
     square = F.aggregate("x", F.lit(0.0), lambda s, v: s + v * v)
     most, rows = vectors.agg(F.coalesce(F.max(square), F.lit(0.0)), F.count(F.lit(1))).first()
     sample = bounded_sample(vectors, 4 * MOST_NODES)
+    if not len(sample):
+        queries = queries.limit(0)
     extend = lambda m: np.column_stack([m, np.sqrt(np.maximum(most - (m * m).sum(axis=1), 0))])
     routing = _routing(extend(sample), min(MOST_NODES, max(1, math.ceil(rows / NODE_VECTORS)))) if len(sample) else np.zeros((1, 2))
 

@@ -130,6 +130,8 @@ def nearest_neighbours(
     longer = F.exists("x", lambda v: v != 0)
     vectors, queries = vectors.where(longer), queries.where(longer)
     sample = bounded_sample(vectors, SAMPLE)
+    if not len(sample):
+        queries = queries.limit(0)
     axes = projection(sample.shape[1])
     unit = lambda m: m / np.sqrt((m * m).sum(axis=1, keepdims=True))
     leaves = min(MOST_LEAVES, max(1, math.ceil(vectors.count() / LEAF_VECTORS)))

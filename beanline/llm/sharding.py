@@ -31,9 +31,10 @@ def _cell(position: Column) -> Column:
 
 def ring_points(spark: SparkSession, shards: int, replicas: int) -> DataFrame:
     """The ring's points in clockwise order: arc (0, 1, ...), position and owning shard."""
+    # A shard's points depend on the shard alone, so they stay where they are when others are added.
     node = spark.range(shards * replicas)
     points = node.select(
-        (F.col("id") % shards).cast("int").alias("shard"), F.xxhash64(F.lit("ring point"), "id").alias("position")
+        F.floor(F.col("id") / replicas).cast("int").alias("shard"), F.xxhash64(F.lit("ring point"), "id").alias("position")
     )
     order = Window.orderBy("position", "shard")
     return points.withColumn("arc", F.row_number().over(order) - 1)
