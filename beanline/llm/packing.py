@@ -34,6 +34,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 # Words kept with their ids by a task; beyond that the memory is emptied and filled anew.
 _REMEMBERED = 200_000
 _PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+# Python takes these for white space, the vocabulary does not.
+_SEPARATORS = regex.compile(r"[\x1c-\x1f]")
 _ID = np.dtype("<u2")
 
 
@@ -59,18 +61,28 @@ class WordTokenizer:
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._split = self._tokenizer.model.tokenize
         self._letters = _byte_letters()
+        self._pieces: dict[str, bytes] = {}
         self._known: dict[str, bytes] = {}
 
-    def _ids_of(self, word: str) -> bytes:
-        letters = word.encode("utf-8", "replace").decode("latin-1").translate(self._letters)
-        return np.array([t.id for t in self._split(letters)], _ID).tobytes()
+    def _piece(self, piece: str) -> bytes:
+        """Ids of a run of letters or signs, or of a single digit."""
+        ids = self._pieces.get(piece)
+        if ids is None:
+            if len(self._pieces) > _REMEMBERED:
+                self._pieces.clear()
+            letters = piece.encode("utf-8", "replace").decode("latin-1").translate(self._letters)
+            ids = self._pieces[piece] = np.array([t.id for t in self._split(letters)], _ID).tobytes()
+        return ids
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian 16-bit numbers, without special tokens added."""
         if any(s in text for s in self._special):
             return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, _ID).tobytes()
         # Letters are lowered one by one, so a capital sigma never becomes a final one.
-        words = _PIECE.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        if _SEPARATORS.search(text):
+            return b"".join([self._piece(p) for p in _PIECE.findall(text)])
+        words = text.split()
         known = self._known
         new = {w for w in words if w not in known}
         if new:
@@ -78,7 +90,7 @@ class WordTokenizer:
                 known.clear()
                 new = set(words)
             for word in new:
-                known[word] = self._ids_of(word)
+                known[word] = b"".join([self._piece(p) for p in _PIECE.findall(word)])
         return b"".join([known[w] for w in words])
 
 
