@@ -37,7 +37,9 @@ _TOKEN = re.compile(
     r"|<[!?/][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+_NAMES = re.compile(
+    r"(?<![\w-])(?P<kind>class|id|role)\s*=\s*(?:\"(?P<a>[^\"]*)\"|'(?P<b>[^']*)'|(?P<c>[^\s>\"']+))", re.IGNORECASE
+)
 _BLOCKS = frozenset(
     "address article aside blockquote body dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3"
     " h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody tfoot thead tr ul".split()
@@ -45,17 +47,54 @@ _BLOCKS = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _SPACE = frozenset("br td th".split())
 _FURNITURE = frozenset("nav footer aside form menu dialog button".split())
-# Words in class, id or role that name furniture.
-_FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert|adverts|advertisement|sponsor|sponsored|promo|banner|cookie|cookies|consent|notice"
-    r"|newsletter|subscribe|popup|modal|nav|navbar|navigation|menu|breadcrumb|breadcrumbs|sidebar|share|sharing|social"
-    r"|related|comment|comments|disqus|reply|replies|footer|masthead|pagination|login|search|complementary"
-    r"|contentinfo)(?:$|[\s_-])",
-    re.IGNORECASE,
+_FURNITURE_ROLES = frozenset("banner complementary contentinfo menu navigation search".split())
+_COMMENT_WORDS = frozenset("comment comments disqus reply replies".split())
+_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
+    "ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent newsletter subscribe popup"
+    " modal nav navbar navigation menu breadcrumb breadcrumbs sidebar share sharing social related footer masthead"
+    " pagination login search".split()
+)
+# Words that go with those in a name and do not turn it into a topic, as in "share-buttons".
+_PART_WORDS = frozenset(
+    "area article articles bar block body bottom box button buttons container div entry form group header icons inner item"
+    " items label left links list main message notice outer overlay panel post posts primary right secondary section site"
+    " slot thread top unit widget wrap wrapper".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _WHOLE_PAGE = frozenset(["html", "body", "main", "article"])
 
 
+def _is_called(names: str, words: frozenset[str]) -> bool:
+    """Whether one of the names (parted by blanks) says nothing but one of the words."""
+    for name in names.lower().split():
+        parts = [p for p in re.split(r"[_-]+|\d+(?:x\d+)?", name) if p]
+        if not words.isdisjoint(parts) and all(p in words or p in _PART_WORDS for p in parts):
+            return True
+    return False
+
+
+def _named_furniture(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether class, id or role make an element furniture.
+
+    Ids of headings, sections and paragraphs, and most ids within an article, are made from titles, so
+    they name a topic; there only an id for comments counts, and on headings none. Spans of the class ``comment`` are part of code.
+    """
+    names = {"class": "", "id": "", "role": ""}
+    for found in _NAMES.finditer(attributes):
+        names[found["kind"].lower()] = found["a"] or found["b"] or found["c"] or ""
+    if tag == "article":
+        return _is_called(f"{names['class']} {names['id']}", _COMMENT_WORDS)
+    if tag in _WHOLE_PAGE or (tag not in _BLOCKS and tag != "span"):
+        return False
+    if not _FURNITURE_ROLES.isdisjoint(names["role"].lower().split()):
+        return True
+    if _is_called(names["class"], _FURNITURE_WORDS - _COMMENT_WORDS if tag == "span" else _FURNITURE_WORDS):
+        return True
+    if tag in _HEADINGS:
+        return False
+    return _is_called(names["id"], _COMMENT_WORDS if in_article or tag in ("section", "p") else _FURNITURE_WORDS)
+
+
 def page_blocks(page: str) -> list[tuple[str, bool]]:
     """Text blocks outside of furniture, in page order, each with whether the article holds it.
 
@@ -104,10 +143,8 @@ def page_blocks(page: str) -> list[tuple[str, bool]]:
             continue
         if tag in _VOID:
             continue
-        names = " ".join("".join(n) for n in _NAMES.findall(token["attributes"])) if "=" in token["attributes"] else ""
-        comment = tag == "article" and re.search(r"(?:^|[\s_-])(?:comment|reply)", names, re.IGNORECASE)
-        named = names and tag not in _WHOLE_PAGE and _FURNITURE_NAMES.search(names) and (tag in _BLOCKS or tag == "span")
-        if tag in _FURNITURE or named or comment or (tag == "header" and not articles):
+        named = "=" in token["attributes"] and _named_furniture(tag, token["attributes"], articles > 0)
+        if tag in _FURNITURE or named or (tag == "header" and not articles):
             skipped, depth = tag, 1
         elif tag in ("article", "main"):
             articles += 1

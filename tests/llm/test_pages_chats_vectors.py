@@ -18,6 +18,31 @@ def test_blocks_of_a_page():
     assert page_text.page_blocks("") == [] and page_text.page_blocks("plain") == [("plain", False)]
 
 
+@pytest.mark.parametrize(
+    "element",
+    [
+        'section id="binary-search"', 'section id="search"', 'h2 id="related-work"', 'h3 id="comments"', 'p id="login"',
+        'p class="notice"', 'div class="social-history"', 'div class="with-sidebar"', 'span class="token comment"',
+    ],
+)
+def test_names_of_topics_are_no_furniture(element):
+    tag = element.split()[0]
+    inner = f"<{element}>kept</{tag}><p>more</p>"
+    for page in (f"<article>{inner}</article>", f"<body>{inner}</body>"):
+        assert [t for t, _ in page_text.page_blocks(page)] == ["kept", "more"]
+
+
+@pytest.mark.parametrize("name", ["ad", "ad wide", "share-buttons", "related-posts", "comment-list", "ad-300x250", "cookie_notice"])
+def test_furniture_within_an_article_goes(name):
+    page = f'<article><p>kept</p><div class="{name}">Buy</div><div role="search">Find</div></article>'
+    assert page_text.page_blocks(page) == [("kept", True)]
+
+
+def test_articles_that_are_comments_go():
+    page = '<article class="commentary">kept</article><article id="div-comment-5" class="comment-body">First!</article>'
+    assert page_text.page_blocks(page) == [("kept", True)]
+
+
 def test_repeated_runs_of_a_host_go_and_unique_ones_stay(spark):
     rows = [(i, f"http://a.example/{i}", f"<div>a story is told here only by {i}</div><div>{FOOTER}</div>") for i in range(5)]
     rows += [(10, "http://b.example/", f"<div>{FOOTER}</div>"), (11, None, None), (12, "http://a.example/x", "")]
