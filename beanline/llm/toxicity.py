@@ -41,8 +41,10 @@ SEPARATORS = " .-_*'~"
 _REPLACED, _SPLIT, _BETWEEN, _REPEATED, _ADDED = 0.5, 0.2, 4.0, 0.5, 12.0
 _BOUNDARY, _OTHER, _CLASSES = 0, 27, 28
 _EDGES = " \t\n\r.,;:!?\"'()[]{}<>*%&#$|-_/\\=~"
+# Letters set apart by any white space, and within such a run those set apart by one blank.
+_LOOSE_RUN = re.compile(r"(?<!\S)\S(?:\s+\S){2,}(?!\S)")
 _SPACED_RUN = re.compile(r"(?<![^\s])[^\s](?:[ ][^\s]){2,}(?![^\s])")
-_INNER = re.compile(r"[a-z][0-9@$!|+(€£.\-_*'~]+[a-z]|[0-9@$!|+(€£][a-z]|[a-z][0-9@$€£]|([a-z])\1\1")
+_INNER = re.compile(r"[a-z][0-9@$!|+(€£.\-_*'~]+[a-z]|[0-9@$!|+(€£][a-z]|[a-z][0-9@$€£]|([^\W\d_])\1")
 
 
 def _letter_classes() -> np.ndarray:
@@ -101,11 +103,12 @@ class Decoder:
     def _search(self, observed: str) -> str:
         costs = self._costs
         # State: last two classes of the reading; value: cost and reading.
-        states = {(_BOUNDARY, _BOUNDARY): (0.0, "")}
+        # Readings are chains of (chain before, letter), so that long strings take linear time.
+        states: dict[tuple[int, int], tuple[float, tuple | None]] = {(_BOUNDARY, _BOUNDARY): (0.0, None)}
         before = ""
         for c in observed:
             options: list[tuple[str, float]]
-            if "a" <= c <= "z":
+            if c.isalpha():
                 options = [(c, 1.0), ("", _REPEATED)] if c == before else [(c, 0.0)]
             elif c in LEET:
                 options = [(x, _REPLACED) for x in LEET[c]] + [("", _ADDED)]
@@ -113,7 +116,7 @@ class Decoder:
                 options = [("", _SPLIT), (" ", _BETWEEN)]
             else:
                 options = [(c, 0.0)]
-            reached: dict[tuple[int, int], tuple[float, str]] = {}
+            reached: dict[tuple[int, int], tuple[float, tuple | None]] = {}
             for (a, b), (cost, reading) in states.items():
                 for letter, price in options:
                     if letter:
@@ -122,16 +125,22 @@ class Decoder:
                     else:
                         state, total = (a, b), cost + price
                     if state not in reached or total < reached[state][0]:
-                        reached[state] = (total, reading + letter)
+                        reached[state] = (total, (reading, letter) if letter else reading)
             states, before = reached, c
-        return min((cost + costs[a][b][_BOUNDARY], reading) for (a, b), (cost, reading) in states.items())[1]
+        _, (_, reading) = min(states.items(), key=lambda s: s[1][0] + costs[s[0][0]][s[0][1]][_BOUNDARY])
+        letters = []
+        while reading:
+            reading, letter = reading
+            letters.append(letter)
+        return "".join(reversed(letters))
 
     def words(self, text: str) -> set[str]:
         """The different words of a text in lower case, disguised ones restored."""
         text = text.lower()
         found: set[str] = set()
-        for spaced in _SPACED_RUN.findall(text):
-            found.update(self.read(spaced).split())
+        for loose in _LOOSE_RUN.findall(text):
+            for spaced in {" ".join(loose.split()), *_SPACED_RUN.findall(loose)}:
+                found.update(self.read(spaced).split())
         for token in set(text.split()):
             if _INNER.search(token):
                 found.update(self.read(token.strip(".,;:?\"'()[]{}<>*%&#-_/\\=~")).split())
