@@ -60,6 +60,7 @@ _PART_WORDS = frozenset(
     " items label left links list main message notice outer overlay panel post posts primary right secondary section site"
     " slot thread top unit widget wrap wrapper".split()
 )
+_ARTICLES = frozenset(["article", "main"])
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _WHOLE_PAGE = frozenset(["html", "body", "main", "article"])
 
@@ -95,15 +96,36 @@ def _named_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     return _is_called(names["id"], _COMMENT_WORDS if in_article or tag in ("section", "p") else _FURNITURE_WORDS)
 
 
+def _end_tags(tokens: list[re.Match]) -> tuple[set[int], set[str], int]:
+    """Places of start tags that have an end tag, tags that lack one, and the place of the last article tag."""
+    open_at: dict[str, list[int]] = {}
+    ended: set[int] = set()
+    last_article = -1
+    for i, token in enumerate(tokens):
+        tag = (token["tag"] or "").lower()
+        if tag in _ARTICLES:
+            last_article = i
+        if token["close"]:
+            if open_at.get(tag):
+                ended.add(open_at[tag].pop())
+        elif tag in _BLOCKS or tag in _FURNITURE or tag == "span":
+            open_at.setdefault(tag, []).append(i)
+    return ended, {tag for tag, left in open_at.items() if left}, last_article
+
+
 def page_blocks(page: str) -> list[tuple[str, bool]]:
     """Text blocks outside of furniture, in page order, each with whether the article holds it.
 
     If a page declares an article (``article``, ``main`` or the role ``main``), only that is returned.
+    Furniture that lacks its end tag ends where an article begins or the one around it ends. If
+    neither follows, its end is unknown and its text is kept.
     """
     blocks: list[tuple[str, bool]] = []
     parts: list[str] = []
-    skipped, depth = "", 0
+    skipped, depth, inner = "", 0, 0
     articles = 0
+    tokens = list(_TOKEN.finditer(page))
+    ended, lacking, last_article = _end_tags(tokens)
 
     def end_block() -> None:
         if parts:
@@ -113,7 +135,7 @@ def page_blocks(page: str) -> list[tuple[str, bool]]:
             parts.clear()
 
     at = 0
-    for token in _TOKEN.finditer(page):
+    for i, token in enumerate(tokens):
         if token.start() > at and not skipped:
             parts.append(page[at : token.start()])
         at = token.end()
@@ -126,27 +148,34 @@ def page_blocks(page: str) -> list[tuple[str, bool]]:
                 skipped = ""
                 if tag == "p" and token["close"]:
                     continue
+            elif not token["close"] and (tag == "main" or (tag == "article" and skipped in lacking)):
+                skipped = ""
+            elif token["close"] and tag in _ARTICLES and tag != skipped and not inner and articles:
+                skipped = ""
             elif tag == skipped:
                 depth += -1 if token["close"] else 1
                 if depth == 0:
                     skipped = ""
                 continue
             else:
+                if tag in _ARTICLES:
+                    inner = max(0, inner + (-1 if token["close"] else 1))
                 continue
         if tag in _SPACE:
             parts.append(" ")
         if tag in _BLOCKS:
             end_block()
         if token["close"]:
-            if tag in ("article", "main"):
+            if tag in _ARTICLES:
                 articles = max(0, articles - 1)
             continue
         if tag in _VOID:
             continue
         named = "=" in token["attributes"] and _named_furniture(tag, token["attributes"], articles > 0)
         if tag in _FURNITURE or named or (tag == "header" and not articles):
-            skipped, depth = tag, 1
-        elif tag in ("article", "main"):
+            if i in ended or i < last_article or tag == "p":
+                skipped, depth, inner = tag, 1, 0
+        elif tag in _ARTICLES:
             articles += 1
     if not skipped:
         parts.append(page[at:])

@@ -43,6 +43,18 @@ def test_articles_that_are_comments_go():
     assert page_text.page_blocks(page) == [("kept", True)]
 
 
+@pytest.mark.parametrize("start", ["<nav>", "<aside>", "<form>", '<div class="ad">'])
+def test_furniture_without_an_end_tag(start):
+    def texts(page):
+        return [t for t, _ in page_text.page_blocks(page)]
+
+    assert texts(f"{start}Menu<article><p>kept</p></article>") == ["kept"]
+    assert texts(f"<div>{start}Menu<article><p>kept</p></article></div>") == ["kept"]
+    assert texts(f"<article>kept{start}Menu</article><article>more</article>") == ["kept", "more"]
+    assert texts(f"{start}Menu<p>kept</p>")[-1] == "kept"
+    assert texts("<aside><article>Teaser</article></aside><div>kept</div>") == ["kept"]
+
+
 def test_repeated_runs_of_a_host_go_and_unique_ones_stay(spark):
     rows = [(i, f"http://a.example/{i}", f"<div>a story is told here only by {i}</div><div>{FOOTER}</div>") for i in range(5)]
     rows += [(10, "http://b.example/", f"<div>{FOOTER}</div>"), (11, None, None), (12, "http://a.example/x", "")]
