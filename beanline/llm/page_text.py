@@ -22,12 +22,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beanline.llm.near_duplicates import near_duplicate_components
 from beanline.llm.word_hashes import mix, word_hashes
 from beanline.operators.numbering import materialize
 from beanline.sources.tables import table_path
 
 RUN_WORDS = 8
-# Different pages of a host that must share a run before it counts as boilerplate.
+# Different pages of a host that must share a run before it counts as boilerplate; near copies are one.
 RUN_PAGES = 3
 
 _TOKEN = re.compile(
@@ -211,13 +212,12 @@ def _suffixes(blocks: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row, host, blocks in zip(*(batch.column(c).to_pylist() for c in ("row", "host", "loose"))):
+        for row, host, copies, blocks in zip(*(batch.column(c).to_pylist() for c in ("row", "host", "copies", "loose"))):
             runs = np.unique(_suffixes(blocks)[0])
-            content = int(runs.sum()) if len(runs) else 0
             n = len(runs)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([row] * n, pa.int64()), pa.array([host] * n, pa.string()), pa.array(runs), pa.array([content] * n, pa.int64())],
-                ["row", "host", "run", "content"],
+                [pa.array([row] * n, pa.int64()), pa.array([host] * n, pa.string()), pa.array(runs), pa.array([copies] * n, pa.int64())],
+                ["row", "host", "run", "copies"],
             )
 
 
@@ -248,9 +248,10 @@ def _unique_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``text`` (blocks joined by line breaks, empty if none) of each page.
 
-    Null pages are empty, pages without a host are compared with each other, and copies of a page
-    count as one when runs are looked for. Repeated rows are all returned. An empty table gives an
-    empty result.
+    Null pages are empty, pages without a host are compared with each other, and near copies of a
+    page count as one when runs are looked for, so a text published in several versions is kept. So
+    is the boilerplate of a host whose pages consist of hardly anything else. Repeated rows are all
+    returned. An empty table gives an empty result.
     """
     parsed = pages.select("page_id", "url", "html").mapInArrow(
         _parse, "page_id bigint, url string, text string, loose array<string>"
@@ -259,9 +260,12 @@ def extract_text(pages: DataFrame) -> DataFrame:
     declared = parsed.where("text is not null").select("page_id", "url", "text")
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z]+://(?:[^/@]*@)?([^/:?#]+)", 1)), F.lit(""))
     loose = parsed.where("text is null").withColumn("host", host)
-    runs = loose.select("row", "host", "loose").mapInArrow(_runs, "row bigint, host string, run bigint, content bigint")
+    texts = loose.select(F.col("row").alias("doc_id"), F.array_join("loose", "\n").alias("text"))
+    copies = near_duplicate_components(texts).select(F.col("doc_id").alias("row"), F.col("component_id").alias("copies"))
+    runs = loose.join(copies, "row").select("row", "host", "copies", "loose")
+    runs = runs.mapInArrow(_runs, "row bigint, host string, run bigint, copies bigint")
     runs = materialize(runs, "page-runs")
-    repeated = runs.groupBy("host", "run", "content").agg(F.lit(1).alias("one")).groupBy("host", "run").count()
+    repeated = runs.groupBy("host", "run", "copies").agg(F.lit(1).alias("one")).groupBy("host", "run").count()
     repeated = repeated.where(F.col("count") >= RUN_PAGES).drop("count")
     by_page = runs.join(repeated, ["host", "run"]).groupBy("row").agg(F.collect_list("run").alias("repeated"))
     unique = loose.join(by_page, "row", "left").select("page_id", "url", "loose", "repeated")

@@ -66,6 +66,18 @@ def test_repeated_runs_of_a_host_go_and_unique_ones_stay(spark):
     assert page_text.extract_text(pages.limit(0)).count() == 0
 
 
+def test_near_copies_of_a_page_keep_their_text(spark):
+    story = [f"word{i}" for i in range(120)]
+    versions = [" ".join([*story[:60], f"edit{k}", *story[61:]]) for k in range(4)]
+    others = [" ".join(f"page{k}word{i}" for i in range(30)) for k in range(3)]
+    rows = [(k, "http://a.example/", f"<div>{t}</div><div>{FOOTER}</div>") for k, t in enumerate(versions + others)]
+    rows += [(10 + k, "http://b.example/", f"<div>{t}</div>") for k, t in enumerate(versions)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    got = {r.page_id: r.text for r in page_text.extract_text(pages).collect()}
+    assert [got[k] for k in range(7)] == versions + others
+    assert [got[10 + k] for k in range(4)] == versions
+
+
 def test_chats_round_trip(spark):
     turns = [
         (1, 1, "user", "a <|end|> \\ [INST] [\\INST"), (1, 2, "user", "<"), (1, 3, "assistant", "é</s>"), (1, 4, "assistant", None),
