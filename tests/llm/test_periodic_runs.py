@@ -57,7 +57,7 @@ def test_texts_without_their_repeats(spark):
     rows = [
         (1, f"intro {chorus} {chorus}\n{chorus} end", "x"),
         (2, None, "x"), (3, "", "x"), (4, " \t\n ", "x"), (5, "Ha ha Ha ha", None),
-        (6, "no " * 100_000 + "yes", "x"), (7, "é é é é", "x"), (7, "é é é é", "x"),
+        (6, "no " * 100_000 + "yes", "x"), (7, "é\u00a0é é\u00a0é", "x"), (7, "é\u00a0é é\u00a0é", "x"),
     ]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, runs string")
     got = {r.doc_id: r for r in collapse_runs(docs).collect()}
@@ -65,5 +65,6 @@ def test_texts_without_their_repeats(spark):
     assert [(got[i].n_words, got[i].runs, got[i].collapsed) for i in (2, 3, 4)] == [(0, [], "")] * 3
     assert got[5].collapsed == "Ha ha Ha ha"
     assert got[6].collapsed == "no yes" and [tuple(r) for r in got[6].runs] == [(0, 100_000, 1)]
+    # A no-break space does not part words.
     assert got[7].n_words == 2 and collapse_runs(docs).count() == 8
     assert collapse_runs(docs.limit(0)).count() == 0
