@@ -12,10 +12,11 @@ does ``<`` or ``[`` before a backslash; removing it gives back the message exact
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from beanline.sources.tables import table_path
+from beanline.llm.expressions import with_value
+
 
 _CONTROL = r"([<\[])(?=\\|\||/?s>|</?SYS>>|/?INST\])"
 _ESCAPED = r"([<\[])\\"
@@ -41,80 +42,58 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     assistant, without any marks. An empty table gives an empty result.
     """
     said = turns.select(
-        "conv_id",
-        F.struct(
-            "turn",
-            F.coalesce("role", F.lit(NO_ROLE)).alias("role"),
-            escape(F.coalesce("text", F.lit(""))).alias("text"),
-        ).alias("said"),
+        "conv_id", "turn", F.coalesce("role", F.lit(NO_ROLE)).alias("role"), escape(F.coalesce("text", F.lit(""))).alias("text")
+    ).repartition("conv_id")
+    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    opens = ~F.lag("role").over(order).eqNullSafe(F.col("role"))
+    closes = ~F.lead("role").over(order).eqNullSafe(F.col("role"))
+    pieces = said.select(
+        "conv_id", "turn", "role", "text",
+        F.when(opens, F.concat(F.lit("<|"), escape(F.col("role")), F.lit("|>"))).otherwise("").alias("before"),
+        F.when(closes, END).otherwise(NEXT).alias("after"),
     )
-    chats = said.groupBy("conv_id").agg(F.sort_array(F.collect_list("said")).alias("said"))
-
-    def piece(t: Column, i: Column) -> Column:
-        opens = (i == 0) | (F.get("said", i - 1)["role"] != t["role"])
-        closes = (i == F.size("said") - 1) | (F.get("said", i + 1)["role"] != t["role"])
-        return F.struct(
-            F.when(opens, F.concat(F.lit("<|"), escape(t["role"]), F.lit("|>"))).otherwise("").alias("before"),
-            t["text"].alias("text"),
-            F.when(closes, END).otherwise(NEXT).alias("after"),
-            (t["role"] == LEARNED_ROLE).alias("learned"),
-        )
-
-    chats = chats.select("conv_id", F.transform("said", piece).alias("pieces"))
-    spans = "array<struct<start:bigint,length:bigint>>"
-
-    def advance(state: Column, p: Column) -> Column:
-        start = state["at"] + F.octet_length(p["before"])
-        length = F.octet_length(p["text"]).cast("bigint")
-        span = F.struct(start.alias("start"), length.alias("length"))
-        return F.struct(
-            (start + length + F.octet_length(p["after"])).alias("at"),
-            F.when(p["learned"], F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"),
-        )
-
-    begin = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(spans).alias("spans"))
-    return chats.select(
-        "conv_id",
-        F.array_join(F.transform("pieces", lambda p: F.concat(p["before"], p["text"], p["after"])), "").alias("formatted"),
-        F.aggregate("pieces", begin, advance, lambda s: s["spans"]).alias("loss"),
+    # Places are running sums over the turns. Every piece has a mark, so no two begin at one place.
+    size = F.octet_length("before") + F.octet_length("text") + F.octet_length("after")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    pieces = pieces.withColumn("at", F.sum(size).over(so_far) - size)
+    piece = F.struct(
+        "at",
+        F.concat("before", "text", "after").alias("text"),
+        F.when(
+            F.col("role") == LEARNED_ROLE,
+            F.struct(
+                (F.col("at") + F.octet_length("before")).alias("start"), F.octet_length("text").cast("bigint").alias("length")
+            ),
+        ).alias("learned"),
     )
+    chats = pieces.groupBy("conv_id").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+    return chats.select("conv_id", F.array_join("pieces.text", "").alias("formatted"), F.array_compact("pieces.learned").alias("loss"))
 
 
 def read_back(chats: DataFrame) -> DataFrame:
     """The turns (``role``, ``text``) and the ``learned`` text, recovered from formatted chats."""
-    blocks = F.filter(F.split("formatted", r"<\|end\|>", -1), lambda b: b != "")
-
-    def turns(block: Column) -> Column:
-        role = unescape(F.regexp_extract(block, r"^<\|(.*?)\|>", 1))
-        texts = F.split(F.regexp_replace(block, r"^<\|.*?\|>", ""), r"<\|next\|>", -1)
-        return F.transform(texts, lambda t: F.struct(role.alias("role"), unescape(t).alias("text")))
-
-    raw = chats.withColumn("raw", F.encode("formatted", "UTF-8"))
-    learned = F.transform(
-        "loss", lambda s: unescape(F.decode(F.substring("raw", (s["start"] + 1).cast("int"), s["length"].cast("int")), "UTF-8"))
+    blocks = F.transform(
+        F.filter(F.split("formatted", r"<\|end\|>", -1), lambda b: b != ""),
+        lambda b: F.struct(
+            unescape(F.regexp_extract(b, r"^<\|(.*?)\|>", 1)).alias("role"),
+            F.split(F.regexp_replace(b, r"^<\|.*?\|>", ""), r"<\|next\|>", -1).alias("texts"),
+        ),
     )
-    return raw.select(
-        "conv_id", "formatted", F.flatten(F.transform(blocks, turns)).alias("turns"), F.array_join(learned, "").alias("learned")
+    turns = F.transform(
+        blocks, lambda b: F.transform(b["texts"], lambda t: F.struct(b["role"].alias("role"), unescape(t).alias("text")))
     )
+    learned = with_value(
+        F.col("formatted").cast("binary"),
+        lambda raw: F.transform(
+            "loss", lambda s: unescape(F.substring(raw, (s["start"] + 1).cast("int"), s["length"].cast("int")).cast("string"))
+        ),
+    )
+    return chats.select("conv_id", "formatted", F.flatten(turns).alias("turns"), F.array_join(learned, "").alias("learned"))
 
 
-# A made-up conversation whose messages consist of control strings of a common chat template.
-CONTROL_STRINGS = "</s>[INST] ok [/INST]"
-
-
-def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Digest of every formatted conversation as read back from its text, and of its loss text.
-
-    Conversation -1 is added to show that control strings inside messages survive.
-    """
-    turns = spark.read.parquet(table_path(data_dir, "conversations")).select("conv_id", "turn", "role", "text")
-    added = spark.range(2).select(
-        F.lit(-1).cast("bigint").alias("conv_id"),
-        F.col("id").alias("turn"),
-        F.when(F.col("id") == 0, "user").otherwise("assistant").alias("role"),
-        F.lit(CONTROL_STRINGS).alias("text"),
-    )
-    back = read_back(format_conversations(turns.unionByName(added)))
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Digest of every formatted conversation as read back from its text, and of its loss text."""
+    back = read_back(format_conversations(turns))
     said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return back.select(
         "conv_id",

@@ -46,12 +46,17 @@ def _byte_letters() -> dict[int, int]:
     return {b: b for b in printable} | {b: 256 + i for i, b in enumerate(spare)}
 
 
+def _holds_new_characters(text: str) -> bool:
+    """Whether a character is newer than Python's Unicode tables; libraries disagree on what those are."""
+    return not text.isascii() and any(unicodedata.category(c) == "Cn" for c in set(text))
+
+
 class WordTokenizer:
     """Ids of whole texts, word by word.
 
     The vocabulary's tokenizer lower-cases a text, splits it into words and encodes each by itself,
-    so the ids of a word are looked up once. Texts that may hold one of its special tokens are
-    encoded whole.
+    so the ids of a word are looked up once. Texts that may hold one of its special tokens or
+    characters of a newer Unicode version are encoded whole.
     """
 
     def __init__(self, path: str):
@@ -74,18 +79,25 @@ class WordTokenizer:
             ids = self._pieces[piece] = np.array([t.id for t in self._split(letters)], _ID).tobytes()
         return ids
 
+    def _whole(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, _ID).tobytes()
+
     def encode(self, text: str) -> bytes:
         """Ids as little-endian 16-bit numbers, without special tokens added."""
         if any(s in text for s in self._special):
-            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, _ID).tobytes()
+            return self._whole(text)
+        given = text
         # Letters are lowered one by one, so a capital sigma never becomes a final one.
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
         if _SEPARATORS.search(text):
-            return b"".join([self._piece(p) for p in _PIECE.findall(text)])
+            return self._whole(given) if _holds_new_characters(text) else b"".join([self._piece(p) for p in _PIECE.findall(text)])
         words = text.split()
         known = self._known
         new = {w for w in words if w not in known}
         if new:
+            # Such words are never remembered, so they are always among the new ones.
+            if _holds_new_characters(" ".join(new)):
+                return self._whole(given)
             if len(known) > _REMEMBERED:
                 known.clear()
                 new = set(words)

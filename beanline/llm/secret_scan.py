@@ -13,9 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from beanline.llm.expressions import with_value
 from beanline.operators.numbering import materialize
 from beanline.session import scratch_path
 from beanline.sources.tables import table_path
@@ -34,43 +35,62 @@ RULES: Mapping[str, tuple[str, int, int]] = {
 }
 RULE_VERSION = "1"
 MASK = "[secret]"
-_FINDINGS = "array<struct<start:bigint,kind_rank:int,kind:string,end:bigint>>"
+# Spans count code points, end exclusive. ``first_byte`` and ``end_byte`` are the same places in bytes;
+# ``free_byte`` is where the spans before this one have ended.
+_FINDINGS = (
+    "array<struct<start:bigint,kind_rank:int,kind:string,end:bigint,first_byte:bigint,end_byte:bigint,free_byte:bigint>>"
+)
 
 
 def content_address(text: Column) -> Column:
     return F.sha2(F.encode(F.coalesce(text, F.lit("")), "UTF-8"), 256)
 
 
-def _spans(text: str, rank: int, kind: str, rule: tuple[str, int, int]) -> Column:
-    """Spans of one rule in code points, end exclusive, in text order."""
+def _matches(text: str, rank: int, kind: str, rule: tuple[str, int, int]) -> Column:
+    """All matches of one rule in text order, each with the lengths of itself and of the gap before it."""
     pattern, group, least = rule
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     checked = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else matches
-    gaps = F.split(text, pattern, -1)
-    lengths = F.transform(
-        F.arrays_zip(matches.alias("m"), F.slice(gaps, 1, F.size(matches)).alias("g"), checked.alias("c")),
-        lambda x: F.struct(
-            F.length(x["g"]).cast("bigint").alias("gap"),
-            F.length(x["m"]).cast("bigint").alias("match"),
+    gaps = F.slice(F.split(text, pattern, -1), 1, F.size(matches))
+    found = F.transform(
+        F.arrays_zip(matches.alias("m"), gaps.alias("g"), checked.alias("c")),
+        lambda x, i: F.struct(
+            F.lit(rank).alias("kind_rank"),
+            F.lit(kind).alias("kind"),
+            i.alias("place"),
+            F.length(x["m"]).alias("length"),
+            (F.length(x["g"]) + F.length(x["m"])).alias("step"),
+            F.octet_length(x["m"]).alias("n_bytes"),
+            (F.octet_length(x["g"]) + F.octet_length(x["m"])).alias("byte_step"),
             (F.length(x["c"]) >= least).alias("kept"),
         ),
     )
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(_FINDINGS).alias("found"))
+    return F.when(F.col(text).rlike(pattern), found).otherwise(F.array())
 
-    def step(state: Column, x: Column) -> Column:
-        begin = state["at"] + x["gap"]
-        end = begin + x["match"]
-        span = F.struct(begin.alias("start"), F.lit(rank).alias("kind_rank"), F.lit(kind).alias("kind"), end.alias("end"))
-        found = F.when(x["kept"], F.concat(state["found"], F.array(span))).otherwise(state["found"])
-        return F.struct(end.alias("at"), found.alias("found"))
 
-    spans = F.aggregate(lengths, start, step, lambda s: s["found"])
-    return F.when(F.col(text).rlike(pattern), spans).otherwise(F.array().cast(_FINDINGS))
+def find_secrets(texts: DataFrame, rules: Mapping[str, tuple[str, int, int]] = RULES) -> DataFrame:
+    """``blob`` and ``secrets`` for every row of ``texts`` (``blob``, unique, and ``text``).
 
-
-def find_secrets(text: str, rules: Mapping[str, tuple[str, int, int]] = RULES) -> Column:
-    """All spans in the text column, ordered by start and then by the order of the rules."""
-    return F.sort_array(F.concat(*[_spans(text, i, kind, rule) for i, (kind, rule) in enumerate(rules.items())]))
+    ``secrets`` holds all spans, ordered by start and then by the order of the rules. Positions are
+    running sums over the matches of a text, so the work grows with their number and not its square.
+    """
+    matches = F.concat(*[_matches("text", i, kind, rule) for i, (kind, rule) in enumerate(rules.items())])
+    # All windows and the grouping below need the rows of a text together, so they are dealt out once.
+    rows = texts.select("blob", F.inline_outer(matches)).repartition("blob")
+    so_far = Window.partitionBy("blob", "kind_rank").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumns({"end": F.sum("step").over(so_far), "end_byte": F.sum("byte_step").over(so_far)})
+    rows = rows.where("kept is null or kept or place = 0").select(
+        "blob", "kind_rank", "kind", "end", "end_byte",
+        (F.col("end") - F.col("length")).alias("start"),
+        (F.col("end_byte") - F.col("n_bytes")).alias("first_byte"),
+        "kept",
+    )
+    before = Window.partitionBy("blob").orderBy("start", "kind_rank").rowsBetween(Window.unboundedPreceding, -1)
+    free = F.coalesce(F.max(F.when(F.col("kept"), F.col("end_byte"))).over(before), F.lit(0)).cast("bigint")
+    fields = ["start", "kind_rank", "kind", "end", "first_byte", "end_byte", "free_byte"]
+    span = F.when(F.col("kept"), F.struct(*fields))
+    found = rows.withColumn("free_byte", free).groupBy("blob").agg(F.sort_array(F.collect_list(span)).alias("secrets"))
+    return found.select("blob", F.col("secrets").cast(_FINDINGS).alias("secrets"))
 
 
 def scan_documents(
@@ -95,10 +115,8 @@ def scan_documents(
     texts = texts.withColumn("blob", content_address(F.col("text"))).alias("t")
     first = unseen.hint("shuffle_hash").alias("u")
     at_first = F.col("t.doc_id").eqNullSafe(F.col("u.doc_id")) & (F.col("t.blob") == F.col("u.blob"))
-    fresh = texts.join(first, at_first, "left_semi").select(
-        "blob", F.lit(rule_version).alias("rule_version"), find_secrets("text", rules).alias("secrets")
-    )
-    fresh.write.mode("append").parquet(ledger)
+    fresh = find_secrets(texts.join(first, at_first, "left_semi").dropDuplicates(["blob"]), rules)
+    fresh.select("blob", F.lit(rule_version).alias("rule_version"), "secrets").write.mode("append").parquet(ledger)
     found = _read_ledger(spark, ledger).where((F.col("rule_version") == rule_version) & (F.size("secrets") > 0))
     found = found.groupBy("blob").agg(F.max("secrets").alias("secrets"))
     none = F.array().cast(_FINDINGS)
@@ -115,17 +133,15 @@ def _read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
 
 def mask_secrets(text: Column, secrets: Column) -> Column:
     """The text with every span replaced by a mask; overlapping spans share one."""
-    start = F.struct(F.lit("").alias("out"), F.lit(0).cast("bigint").alias("at"))
-
-    def step(state: Column, span: Column) -> Column:
-        gap = F.substring(text, (state["at"] + 1).cast("int"), (span["start"] - state["at"]).cast("int"))
-        return F.when(
-            span["start"] >= state["at"],
-            F.struct(F.concat(state["out"], gap, F.lit(MASK)).alias("out"), span["end"].alias("at")),
-        ).otherwise(F.struct(state["out"].alias("out"), F.greatest(state["at"], span["end"]).alias("at")))
-
-    rest = lambda s: F.concat(s["out"], F.substring(text, (s["at"] + 1).cast("int"), F.length(text)))
-    return F.when(F.size(secrets) > 0, F.aggregate(secrets, start, step, rest)).otherwise(text)
+    def join(raw: Column) -> Column:
+        between = lambda start, end: F.substring(raw, (start + 1).cast("int"), (end - start).cast("int")).cast("string")
+        masked = lambda s: F.concat(between(s["free_byte"], s["first_byte"]), F.lit(MASK))
+        pieces = F.transform(secrets, lambda s: F.when(s["first_byte"] >= s["free_byte"], masked(s)).otherwise(""))
+        last = F.element_at(secrets, -1)
+        rest = between(F.greatest(last["end_byte"], last["free_byte"]), F.octet_length(raw))
+        return F.concat(F.array_join(pieces, ""), rest)
+
+    return F.when(F.size(secrets) > 0, with_value(text.cast("binary"), join)).otherwise(text)
 
 
 def mask_documents(docs: DataFrame, ledger: str) -> DataFrame:

@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from beanline.operators.numbering import materialize
 from beanline.sources.tables import table_path
@@ -30,6 +31,9 @@ TRAINING_DOCUMENTS = 40_000
 FEATURES = 400
 BEGINNINGS = (4, 5, 6)
 
+# Scores that stand beside columns of any name.
+_OWN_SCORE = "__beanline_toxicity"
+
 # Characters and the letters they replace.
 LEET = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
@@ -216,7 +220,7 @@ def fit_toxicity(labelled: DataFrame, costs: np.ndarray) -> dict[str, float]:
     return dict(zip([*names, ""], map(float, weights)))
 
 
-def _score(costs: np.ndarray, weights: dict[str, float]):
+def _score(costs: np.ndarray, weights: dict[str, float], name: str):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = Decoder(costs)
         constant = weights[""]
@@ -231,7 +235,7 @@ def _score(costs: np.ndarray, weights: dict[str, float]):
                 scores = [1 / (1 + math.exp(-min(max(s, -30.0), 30.0))) for s in sums]
                 yield pa.RecordBatch.from_arrays(
                     [*batch.drop_columns(["text"]).columns, batch.column("text"), pa.array(scores, pa.float64())],
-                    [*[c for c in batch.schema.names if c != "text"], "text", "score"],
+                    [*[c for c in batch.schema.names if c != "text"], "text", name],
                 )
 
     return score
@@ -249,23 +253,26 @@ def training_sample(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_DOC
     return docs.select("doc_id", "text").join(F.broadcast(usable), "doc_id").select("toxic", "text")
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, keep_text: bool = False) -> DataFrame:
+def _scored(docs: DataFrame, labels: DataFrame, name: str) -> DataFrame:
+    """``docs``, its text last, with the score in the column ``name``."""
+    costs = letter_model(docs)
+    weights = fit_toxicity(training_sample(docs, labels), costs)
+    rows = docs.select(*[c for c in docs.columns if c != "text"], "text")
+    return rows.mapInArrow(_score(costs, weights, name), T.StructType([*rows.schema.fields, T.StructField(name, T.DoubleType())]))
+
+
+def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) of every document, from its whole text alone.
 
     Null and empty texts get the score of a text without any telling word. Repeated rows are scored
     alike. An empty table gives an empty result, and without labels every score is near 0.
     """
-    costs = letter_model(docs)
-    weights = fit_toxicity(training_sample(docs, labels), costs)
-    columns = [c for c in docs.columns if c != "text"] if keep_text else ["doc_id"]
-    schema = docs.select(*columns, "text").schema.add("score", "double")
-    scored = docs.select(*columns, "text").mapInArrow(_score(costs, weights), schema)
-    return scored if keep_text else scored.drop("text")
+    return _scored(docs.select("doc_id", "text"), labels, "score").select("doc_id", "score")
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, most: float = 0.5) -> DataFrame:
-    """The documents that score below ``most``, with all their columns."""
-    return score_toxicity(docs, labels, keep_text=True).where(F.col("score") < most).select(docs.columns)
+    """The documents that score below ``most``, with all their columns, whatever these are named."""
+    return _scored(docs, labels, _OWN_SCORE).where(F.col(_OWN_SCORE) < most).select(docs.columns)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

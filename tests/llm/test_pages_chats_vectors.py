@@ -94,6 +94,13 @@ def test_chats_round_trip(spark):
     assert chat_format.format_conversations(table.limit(0)).count() == 0
 
 
+def test_a_chat_with_very_many_turns(spark):
+    turns = spark.range(30_000).selectExpr("1 conv_id", "id turn", "if(id % 3 = 0, 'user', 'assistant') role", "concat('<s>', id) text")
+    back = chat_format.read_back(chat_format.format_conversations(turns)).first()
+    assert [t.text for t in back.turns] == [f"<s>{i}" for i in range(30_000)]
+    assert back.learned == "".join(f"<s>{i}" for i in range(30_000) if i % 3)
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     rng = np.random.default_rng(4)
