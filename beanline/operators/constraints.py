@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PRIMARY_KEY = "primary_key"
@@ -28,74 +28,67 @@ class Rule:
     parent_columns: tuple[str, ...] | None = None
 
 
-def _count(df: DataFrame, rule: Rule, violations) -> DataFrame:
-    return df.agg(F.coalesce(violations, F.lit(0)).cast("bigint").alias("violations")).select(
-        F.lit(rule.table).alias("table_name"),
-        F.lit(rule.kind).alias("rule"),
-        F.lit(",".join(rule.columns)).alias("columns"),
-        "violations",
-    )
+# Marks a row that offers its key to the rules, as opposed to one that refers to it.
+_OWNER = -1
 
 
-def _violations(tables: Mapping[str, DataFrame], rule: Rule) -> DataFrame:
-    df = tables[rule.table]
-    cols = list(rule.columns)
-    any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
-    if rule.kind == NOT_NULL:
-        return _count(df, rule, F.count_if(any_null))
-    if rule.kind in (PRIMARY_KEY, UNIQUE):
-        # Rows whose key occurs more than once; for a primary key NULL keys break the rule too.
-        groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
-        null_key = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
-        if rule.kind == PRIMARY_KEY:
-            bad = F.when(null_key | (F.col("n") > 1), F.col("n")).otherwise(0)
-        else:
-            bad = F.when(~null_key & (F.col("n") > 1), F.col("n")).otherwise(0)
-        return _count(groups, rule, F.sum(bad))
-    if rule.kind == FOREIGN_KEY:
-        parent = tables[rule.parent].select(
-            *[F.col(p).alias(c) for p, c in zip(rule.parent_columns, cols, strict=True)]
-        )
-        children = df.select(*cols).filter(~any_null)
-        orphans = children.join(parent, cols, "left_anti")
-        return _count(orphans, rule, F.count(F.lit(1)))
-    raise ValueError(f"unknown rule kind {rule.kind!r}")
-
-
-def _not_null_counts(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """All NOT NULL rules of one table counted in a single pass over it."""
-    counts = df.agg(
-        *[
-            F.count_if(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in r.columns])).alias(f"v{i}")
-            for i, r in enumerate(rules)
-        ]
-    )
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(r.table).alias("table_name"),
-                F.lit(r.kind).alias("rule"),
-                F.lit(",".join(r.columns)).alias("columns"),
-                F.col(f"v{i}").cast("bigint").alias("violations"),
-            )
-            for i, r in enumerate(rules)
-        ]
-    )
-    return counts.select(F.inline(rows))
+def _entries(df: DataFrame, table: str, rules: Sequence[Rule], keys: Sequence[tuple[str, tuple[str, ...]]]) -> DataFrame:
+    """What one table has to say about all rules: rows of key set, role (a rule, or the owner) and key."""
+
+    def entry(key_set: int | None, role: int, columns: Sequence[str]) -> Column:
+        key = F.array(*[F.col(c).cast("string") for c in columns])
+        return F.struct(F.lit(key_set).cast("int").alias("key_set"), F.lit(role).alias("role"), key.alias("key"))
+
+    def any_null(rule: Rule) -> Column:
+        return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in rule.columns])
+
+    said = [entry(i, _OWNER, columns) for i, (owner, columns) in enumerate(keys) if owner == table]
+    for i, rule in enumerate(rules):
+        if rule.table == table and rule.kind == FOREIGN_KEY:
+            said.append(F.when(~any_null(rule), entry(keys.index((rule.parent, rule.parent_columns)), i, rule.columns)))
+        elif rule.table == table and rule.kind == NOT_NULL:
+            said.append(F.when(any_null(rule), entry(None, i, [])))
+    return df.select(F.inline(F.array_compact(F.array(*said))))
 
 
 def check_constraints(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
     """One row per rule: ``table_name, rule, columns, violations``.
 
-    NOT NULL rules of a table share one scan; key rules each need their own
-    grouping or anti-join.
+    Every table is read once. The keys of all rules go through one shuffle, where those of parents
+    meet those that refer to them; a key shared by many rows is counted before it.
+
+    A primary key is violated by every row whose key is NULL or occurs more than once, a unique key only
+    by repeated keys, and a foreign key by every row whose key no parent has.
     """
-    not_null: dict[str, list[Rule]] = {}
-    parts = []
-    for rule in rules:
+    unknown = [r.kind for r in rules if r.kind not in (PRIMARY_KEY, NOT_NULL, UNIQUE, FOREIGN_KEY)]
+    if unknown:
+        raise ValueError(f"unknown rule kind {unknown[0]!r}")
+    keys = list(dict.fromkeys(
+        (r.parent, r.parent_columns) if r.kind == FOREIGN_KEY else (r.table, r.columns) for r in rules if r.kind != NOT_NULL
+    ))
+    names = dict.fromkeys([*(r.table for r in rules), *(owner for owner, _ in keys)])
+    entries = reduce(DataFrame.unionByName, [_entries(tables[t], t, rules, keys) for t in names])
+    referring = [i for i, r in enumerate(rules) if r.kind in (FOREIGN_KEY, NOT_NULL)]
+    counts = entries.groupBy("key_set", "key").agg(
+        F.count_if(F.col("role") == _OWNER).alias("owners"), *[F.count_if(F.col("role") == i).alias(f"n{i}") for i in referring]
+    )
+    null_key = F.exists("key", lambda part: part.isNull())
+
+    def violations(i: int, rule: Rule) -> Column:
         if rule.kind == NOT_NULL:
-            not_null.setdefault(rule.table, []).append(rule)
-        else:
-            parts.append(_violations(tables, rule))
-    parts.extend(_not_null_counts(tables[t], rs) for t, rs in not_null.items())
-    return reduce(DataFrame.unionByName, parts)
+            return F.sum(f"n{i}")
+        if rule.kind == FOREIGN_KEY:
+            return F.sum(F.when(F.col("owners") == 0, F.col(f"n{i}")))
+        repeated = F.col("owners") > 1
+        bad = null_key | repeated if rule.kind == PRIMARY_KEY else ~null_key & repeated
+        return F.sum(F.when((F.col("key_set") == keys.index((rule.table, rule.columns))) & bad, F.col("owners")))
+
+    totals = counts.agg(*[F.coalesce(violations(i, r), F.lit(0)).cast("bigint").alias(f"v{i}") for i, r in enumerate(rules)])
+    rows = [
+        F.struct(
+            F.lit(r.table).alias("table_name"), F.lit(r.kind).alias("rule"), F.lit(",".join(r.columns)).alias("columns"),
+            F.col(f"v{i}").alias("violations"),
+        )
+        for i, r in enumerate(rules)
+    ]
+    return totals.select(F.inline(F.array(*rows)))
