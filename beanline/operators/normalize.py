@@ -17,13 +17,13 @@ def build_dimension(flat: DataFrame, keys: Sequence[str], id_col: str) -> DataFr
     key shared by a large share of rows costs one row per task before the shuffle.
     """
     distinct = flat.select(*keys).distinct()
-    return with_gapless_id(distinct, [F.col(k).asc_nulls_last() for k in keys], id_col)
+    return with_gapless_id(distinct, [F.col(k).asc_nulls_last() for k in keys], id_col, unique=True)
 
 
 def build_vocabulary(flat: DataFrame, tokens: Column, id_col: str, value_col: str) -> DataFrame:
     """Distinct elements of the array ``tokens`` numbered 1..n in ascending code-point order."""
     words = flat.select(F.explode(tokens).alias(value_col)).distinct()
-    return with_gapless_id(words, [F.col(value_col).asc()], id_col)
+    return with_gapless_id(words, [F.col(value_col).asc()], id_col, unique=True)
 
 
 def attach_key(df: DataFrame, dim: DataFrame, keys: Sequence[str], id_col: str) -> DataFrame:

@@ -44,6 +44,7 @@ def with_gapless_id(
     order_by: Sequence[Column | str],
     id_col: str,
     derived: Mapping[str, Column] | None = None,
+    unique: bool = False,
 ) -> DataFrame:
     """Add ``id_col``: 1..n without gaps following ``order_by`` (sort-order columns allowed).
 
@@ -54,10 +55,16 @@ def with_gapless_id(
     ``derived`` columns are computed after the range shuffle and stored with
     the numbered rows: range partitioning samples its input in a separate
     pass, so costly expressions placed before it would run twice.
+
+    ``unique`` says that no two rows have the same ``order_by``, which saves a sort column.
     """
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    # Rows with equal sort keys are told apart by their place in the input, so they spread too.
-    ranged = df.withColumn(_SPREAD, F.monotonically_increasing_id()).repartitionByRange(*order, _SPREAD).drop(_SPREAD)
+    if unique:
+        ranged = df.repartitionByRange(*order)
+    else:
+        # Rows with equal sort keys are told apart by their place in the input, so they spread too.
+        placed = df.withColumn(_SPREAD, F.monotonically_increasing_id())
+        ranged = placed.repartitionByRange(*order, _SPREAD).drop(_SPREAD)
     if derived:
         ranged = ranged.withColumns(dict(derived))
     tagged = ranged.sortWithinPartitions(*order).withColumn(_TAG, F.monotonically_increasing_id())

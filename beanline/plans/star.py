@@ -67,7 +67,7 @@ class Star:
     def numbered(self) -> DataFrame:
         """Cleaned lines with ``coffee_id`` (1..n by ``line_id``) and their distinct note tokens."""
         notes = {NOTES: distinct_tokens(F.col("tasting_notes"))}
-        return with_gapless_id(self.cleaned, [F.col("line_id").asc()], "coffee_id", derived=notes)
+        return with_gapless_id(self.cleaned, [F.col("line_id").asc()], "coffee_id", derived=notes, unique=True)
 
     @cached_property
     def roaster(self) -> DataFrame:
@@ -138,7 +138,8 @@ def build_coffee_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_coffee_note_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star_from_dir(spark, data_dir).coffee_tasting_note
+    """The bridge needs the notes alone, so no other column is numbered and stored."""
+    return Star(cleaned_catalog(spark, data_dir).select("line_id", "tasting_notes")).coffee_tasting_note
 
 
 def star_constraints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,3 +59,25 @@ def test_a_file_may_be_merged_in_parts_and_a_failed_merge_again(spark):
     files[2].select("line_id").write.parquet(f"{folder}/v000002-stopped/lines")
     merged = table.merge(files[2])
     assert snapshot(merged) == snapshot(offers_of(clean_lines(files[2])))
+
+
+def test_a_merge_rewrites_only_the_parts_that_receive_lines(spark):
+    rows = [(i, f"T{i}", "Alto", "Spain", "Kenya", "Nyeri", "washed", "1", 85.0, 10.0, None, "plum") for i in range(40)]
+    table = CurrentCatalogTable(spark, tempfile.mkdtemp(prefix="current-test-"), parts=8)
+    table.merge(export_rows(spark, rows, "e1.csv", T1))
+    before = table.folders()
+    later = export_rows(spark, [(100, *rows[3][1:])], "e2.csv", T2)
+    assert table.merge(later).count() == 40
+    after = table.folders()
+    assert len(before) > 4 and sum(before[p] != after[p] for p in before) == 1
+    # Lines merged before change nothing, not even the manifest.
+    table.merge(later)
+    assert table.folders() == after
+
+
+def test_a_changed_line_under_an_old_id_is_merged(spark):
+    line = (1, "A", "Alto", "Spain", "Kenya", "Nyeri", "washed", "1", 85.0, 10.0, None, "plum")
+    table = CurrentCatalogTable(spark, tempfile.mkdtemp(prefix="current-test-"))
+    table.merge(export_rows(spark, [line], "e1.csv", T1))
+    merged = table.merge(export_rows(spark, [(*line[:9], 12.0, *line[10:])], "e1.csv", T1)).collect()
+    assert [(r.line_id, r.price_eur) for r in merged] == [(1, 12.0)]
