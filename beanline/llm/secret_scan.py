@@ -69,14 +69,15 @@ def _matches(text: str, rank: int, kind: str, rule: tuple[str, int, int]) -> Col
 
 
 def find_secrets(texts: DataFrame, rules: Mapping[str, tuple[str, int, int]] = RULES) -> DataFrame:
-    """``blob`` and ``secrets`` for every row of ``texts`` (``blob``, unique, and ``text``).
+    """``blob`` and ``secrets`` for every different text of ``texts`` (``blob`` and ``text``).
 
     ``secrets`` holds all spans, ordered by start and then by the order of the rules. Positions are
     running sums over the matches of a text, so the work grows with their number and not its square.
     """
     matches = F.concat(*[_matches("text", i, kind, rule) for i, (kind, rule) in enumerate(rules.items())])
     # All windows and the grouping below need the rows of a text together, so they are dealt out once.
-    rows = texts.select("blob", F.inline_outer(matches)).repartition("blob")
+    # A repeated text is told by its matches, which are far smaller.
+    rows = texts.select("blob", F.inline_outer(matches)).dropDuplicates(["blob", "kind_rank", "place"]).repartition("blob")
     so_far = Window.partitionBy("blob", "kind_rank").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumns({"end": F.sum("step").over(so_far), "end_byte": F.sum("byte_step").over(so_far)})
     rows = rows.where("kept is null or kept or place = 0").select(
@@ -115,7 +116,7 @@ def scan_documents(
     texts = texts.withColumn("blob", content_address(F.col("text"))).alias("t")
     first = unseen.hint("shuffle_hash").alias("u")
     at_first = F.col("t.doc_id").eqNullSafe(F.col("u.doc_id")) & (F.col("t.blob") == F.col("u.blob"))
-    fresh = find_secrets(texts.join(first, at_first, "left_semi").dropDuplicates(["blob"]), rules)
+    fresh = find_secrets(texts.join(first, at_first, "left_semi"), rules)
     fresh.select("blob", F.lit(rule_version).alias("rule_version"), "secrets").write.mode("append").parquet(ledger)
     found = _read_ledger(spark, ledger).where((F.col("rule_version") == rule_version) & (F.size("secrets") > 0))
     found = found.groupBy("blob").agg(F.max("secrets").alias("secrets"))
