@@ -6,15 +6,16 @@ it may stand for, or nothing, and a Viterbi search finds the likeliest reading u
 language model counted over the whole corpus. Plain words have a single path and are left as they
 are.
 
-The restored words are described by their beginnings. A logistic regression, fitted on a bounded
-sample of labelled documents, turns those that tell toxic documents apart into a score.
+The restored words are described by the runs of letters at all their positions, so that an insult is
+also seen at the end of a compound. A logistic regression, fitted on a bounded sample of
+labelled documents, turns the runs that tell toxic documents apart into a score.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +28,13 @@ from beanline.sources.tables import table_path
 
 # Labelled documents that the classifier is fitted on, at most.
 TRAINING_DOCUMENTS = 40_000
-# Word beginnings that the classifier weighs, at most.
-FEATURES = 400
-BEGINNINGS = (4, 5, 6)
+# Lengths of the runs of letters that describe a word, and the number of buckets they are hashed into.
+GRAMS = (4, 5, 6)
+BUCKETS = 1 << 20
+# An odd number near 2**64 over the golden ratio; the upper bits of the products are the bucket.
+_MULTIPLIER, _SHIFT = np.uint64(0x9E3779B97F4A7C15), np.uint64(64 - 20)
+# A run is weighed if it makes the labels of the sample likelier by this many nats.
+TELLING = 5.0
 
 # Scores that stand beside columns of any name.
 _OWN_SCORE = "__beanline_toxicity"
@@ -152,91 +157,149 @@ class Decoder:
         return found
 
 
-def beginnings(words: set[str]) -> set[str]:
-    """First letters of the words; a space marks the end of a short word."""
-    return {f"{w} "[:n] for w in words if len(w) > 2 for n in BEGINNINGS}
+def grams(words: Iterable[str], telling: np.ndarray | None = None) -> np.ndarray:
+    """Buckets of the runs of letters from all positions of the words; blanks mark the ends of a word.
 
+    With ``telling``, a flag for each bucket, only those whose flag is set.
+    """
+    codes = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le", "replace"), "<u4").astype(np.uint64)
+    letter = codes != ord(" ")
+    hashed, within, found = codes * _MULTIPLIER, np.ones(len(codes), bool), [np.zeros(0, np.int64)]
+    # Runs of n letters are those of n - 1 letters with one more; all but the outer two are no blanks.
+    for n in range(2, min(GRAMS[-1], len(codes)) + 1):
+        hashed = (hashed[:-1] + codes[n - 1 :]) * _MULTIPLIER
+        within = within[:-1] & letter[n - 2 : -1] if n > 2 else within[:-1]
+        if n in GRAMS:
+            buckets = (hashed[within] >> _SHIFT).astype(np.int64)
+            found.append(buckets if telling is None else buckets[telling[buckets]])
+    return np.unique(np.concatenate(found))
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Few rows at a time, as texts may be long."""
+    for whole in batches:
+        for at in range(0, whole.num_rows, 200):
+            yield whole.slice(at, 200)
 
-def _describe(costs: np.ndarray):
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _restore(costs: np.ndarray):
+    def restore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = Decoder(costs)
-        for whole in batches:
-            for at in range(0, whole.num_rows, 200):
-                batch = whole.slice(at, 200)
-                found = [sorted(beginnings(decoder.words(t or ""))) for t in batch.column("text").to_pylist()]
-                yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(found, pa.list_(pa.string()))], ["toxic", "starts"])
+        for batch in _slices(batches):
+            found = [sorted(decoder.words(t or "")) for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(found, pa.list_(pa.string()))], ["toxic", "words"])
+
+    return restore
+
+
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many clean and toxic documents of a partition hold each bucket."""
+    counts = np.zeros((2, BUCKETS), np.int64)
+    for batch in _slices(batches):
+        for toxic, words in zip(batch.column("toxic").to_pylist(), batch.column("words").to_pylist()):
+            counts[toxic, grams(words)] += 1
+    seen = np.flatnonzero(counts.any(axis=0))
+    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[0, seen]), pa.array(counts[1, seen])], ["gram", "c", "t"])
+
+
+def _describe(kept: list[int]):
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        telling = np.zeros(BUCKETS, bool)
+        telling[kept] = True
+        for batch in _slices(batches):
+            found = [grams(words, telling) for words in batch.column("words").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(found, pa.list_(pa.int32()))], ["toxic", "grams"])
 
     return describe
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, times: np.ndarray, penalty: float = 0.1, rounds: int = 25) -> np.ndarray:
-    """Weights of a logistic regression on rows that occur ``times`` times; the last one is the constant."""
-    x = np.column_stack([x, np.ones(len(x), x.dtype)])
-    w = np.zeros(x.shape[1])
-    ridge = np.full(x.shape[1], penalty)
-    ridge[-1] = 1e-6
-    for _ in range(rounds):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (times * (y - p)) - ridge * w
-        curve = (x.T * (times * p * (1 - p))) @ x + np.diag(ridge)
-        step = np.linalg.solve(curve, slope)
-        w += step
+def fit_logistic(rows: list[np.ndarray], features: int, y: np.ndarray, times: np.ndarray, penalty: float) -> np.ndarray:
+    """Weights of a logistic regression; the last one is the constant, which has no penalty.
+
+    Row i occurs ``times[i]`` times and names the features that it has. Newton's steps are solved by
+    conjugate gradients, so that memory grows with the features named and not with their square.
+    """
+    column = np.concatenate([np.append(row, features) for row in rows]).astype(np.int64)
+    at = np.repeat(np.arange(len(rows)), [len(row) + 1 for row in rows])
+    ridge = np.append(np.full(features, penalty), 1e-6)
+
+    def margins(w: np.ndarray) -> np.ndarray:
+        return np.bincount(at, w[column], len(rows))
+
+    def gathered(of_rows: np.ndarray) -> np.ndarray:
+        return np.bincount(column, of_rows[at], features + 1)
+
+    def loss(w: np.ndarray) -> float:
+        m = margins(w)
+        return float(times @ (np.logaddexp(0, m) - y * m) + ridge @ (w * w) / 2)
+
+    w = np.zeros(features + 1)
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-np.clip(margins(w), -30, 30)))
+        rest = gathered(times * (y - p)) - ridge * w
+        curve = times * p * (1 - p)
+        scale = gathered(curve) + ridge
+        step, enough = np.zeros_like(w), 1e-12 * (rest @ (rest / scale))
+        ahead = rest / scale
+        left = rest @ ahead
+        for _ in range(200):
+            if left <= enough:
+                break
+            bent = gathered(curve * margins(ahead)) + ridge * ahead
+            length = left / (ahead @ bent)
+            step, rest = step + length * ahead, rest - length * bent
+            before, left = left, rest @ (rest / scale)
+            ahead = rest / scale + left / before * ahead
+        now = loss(w)
+        while loss(w + step) > now and np.abs(step).max() > 1e-6:
+            step = step / 2
+        w = w + step
         if np.abs(step).max() < 1e-4:
             break
     return w
 
 
-def fit_toxicity(labelled: DataFrame, costs: np.ndarray) -> dict[str, float]:
-    """Weights of word beginnings, and of "" for the constant, from ``text`` and ``toxic`` (0 or 1).
+def fit_toxicity(labelled: DataFrame, costs: np.ndarray, penalty: float = 1.0) -> tuple[float, dict[int, float]]:
+    """The constant and the weights of telling buckets, from ``text`` and ``toxic`` (0 or 1).
 
-    ``labelled`` is a bounded sample. Without both labels in it, every document scores the share of
-    toxic ones.
+    ``labelled`` is a bounded sample. Every bucket that tells is weighed; their number is bounded by
+    ``BUCKETS``. Without both labels in the sample, every document gets its one label.
     """
-    described = labelled.mapInArrow(_describe(costs), "toxic int, starts array<string>")
-    described = materialize(described, "described-labels")
-    toxic, total = described.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count(F.lit(1))).first()
+    restored = materialize(labelled.mapInArrow(_restore(costs), "toxic int, words array<string>"), "restored-labels")
+    toxic, total = restored.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count(F.lit(1))).first()
     clean = total - toxic
     if not toxic or not clean:
-        return {"": 30.0 if toxic else -30.0}
-    starts = described.select("toxic", F.explode("starts").alias("start")).groupBy("start")
-    counts = starts.agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c"))
+        return (30.0 if toxic else -30.0), {}
+    counts = restored.mapInArrow(_count_grams, "gram bigint, c bigint, t bigint").groupBy("gram").agg(F.sum("c").alias("c"), F.sum("t").alias("t"))
     # How much better toxic and clean rates explain the counts than one rate does.
     rate = (F.col("t") + F.col("c")) / F.lit(float(total))
     gain = F.col("t") * F.log(F.col("t") / F.lit(float(toxic)) / rate) + F.when(
         F.col("c") > 0, F.col("c") * F.log(F.col("c") / F.lit(float(clean)) / rate)
     ).otherwise(0.0)
-    telling = counts.where((F.col("t") >= 3) & (F.col("t") / toxic > 3 * F.col("c") / clean))
-    telling = telling.orderBy(F.desc(gain), "start").limit(FEATURES).where(gain > 5)
-    names = [r["start"] for r in telling.select("start").collect()]
-    place = {name: i for i, name in enumerate(names)}
-    chosen = F.array(*[F.lit(n) for n in names]).cast("array<string>")
-    # Most documents have few telling words, so there are far fewer different rows than documents.
-    kinds = described.groupBy("toxic", F.array_intersect("starts", chosen).alias("starts"))
-    rows = kinds.agg(F.count(F.lit(1)).alias("times")).orderBy("toxic", "starts").toPandas()
-    x = np.zeros((len(rows), len(names)), np.float32)
-    for i, found in enumerate(rows["starts"]):
-        x[i, [place[s] for s in found]] = 1
-    weights = fit_logistic(x, rows["toxic"].to_numpy(float), rows["times"].to_numpy(float))
-    return dict(zip([*names, ""], map(float, weights)))
-
-
-def _score(costs: np.ndarray, weights: dict[str, float], name: str):
+    telling = counts.where((F.col("t") >= 3) & (F.col("t") / toxic > 3 * F.col("c") / clean)).where(gain > TELLING)
+    kept = sorted(r["gram"] for r in telling.select("gram").collect())
+    if not kept:
+        return math.log(toxic / clean), {}
+    # Most documents have few telling runs, so there are far fewer different rows than documents.
+    described = restored.mapInArrow(_describe(kept), "toxic int, grams array<int>")
+    kinds = described.groupBy("toxic", "grams").agg(F.count(F.lit(1)).alias("times")).orderBy("toxic", "grams").toPandas()
+    rows = [np.searchsorted(kept, found) for found in kinds["grams"]]
+    weights = fit_logistic(rows, len(kept), kinds["toxic"].to_numpy(float), kinds["times"].to_numpy(float), penalty)
+    return float(weights[-1]), dict(zip(kept, weights[:-1].tolist()))
+
+
+def _score(costs: np.ndarray, constant: float, weights: dict[int, float], name: str):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = Decoder(costs)
-        constant = weights[""]
-        known = weights.keys() - {""}
-        for whole in batches:
-            for at in range(0, whole.num_rows, 200):
-                batch = whole.slice(at, 200)
-                sums = [
-                    constant + sum(weights[s] for s in sorted(known & beginnings(decoder.words(t or ""))))
-                    for t in batch.column("text").to_pylist()
-                ]
-                scores = [1 / (1 + math.exp(-min(max(s, -30.0), 30.0))) for s in sums]
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.drop_columns(["text"]).columns, batch.column("text"), pa.array(scores, pa.float64())],
-                    [*[c for c in batch.schema.names if c != "text"], "text", name],
-                )
+        decoder, weight = Decoder(costs), np.zeros(BUCKETS)
+        weight[np.array(list(weights), np.int64)] = list(weights.values())
+        telling = weight != 0
+        for batch in _slices(batches):
+            sums = [constant + weight[grams(decoder.words(t or ""), telling)].sum() for t in batch.column("text").to_pylist()]
+            scores = [1 / (1 + math.exp(-min(max(s, -30.0), 30.0))) for s in sums]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.drop_columns(["text"]).columns, batch.column("text"), pa.array(scores, pa.float64())],
+                [*[c for c in batch.schema.names if c != "text"], "text", name],
+            )
 
     return score
 
@@ -256,9 +319,9 @@ def training_sample(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_DOC
 def _scored(docs: DataFrame, labels: DataFrame, name: str) -> DataFrame:
     """``docs``, its text last, with the score in the column ``name``."""
     costs = letter_model(docs)
-    weights = fit_toxicity(training_sample(docs, labels), costs)
+    constant, weights = fit_toxicity(training_sample(docs, labels), costs)
     rows = docs.select(*[c for c in docs.columns if c != "text"], "text")
-    return rows.mapInArrow(_score(costs, weights, name), T.StructType([*rows.schema.fields, T.StructField(name, T.DoubleType())]))
+    return rows.mapInArrow(_score(costs, constant, weights, name), T.StructType([*rows.schema.fields, T.StructField(name, T.DoubleType())]))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
