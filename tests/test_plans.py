@@ -37,6 +37,13 @@ def test_per_group_top_k_is_limited_before_the_shuffle(star):
     assert "WindowGroupLimit" in text
 
 
+def test_only_the_listing_of_all_groups_is_broadcast(star):
+    lines = plan_of(recommend.recommend_similar_all(star)).split("\n")
+    # Narrow and wide profiles each look up the few best groups of all; stored tables that grow are shuffled.
+    assert sum("BroadcastHashJoin" in l for l in lines) == 2
+    assert any("SortMergeJoin" in l for l in lines)
+
+
 def test_region_filter_reaches_the_scan(spark, tmp_path):
     path = str(tmp_path / "cleaned")
     clean_lines(export_rows(spark, GOLDEN)).write.parquet(path)
