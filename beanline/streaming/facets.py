@@ -36,18 +36,15 @@ def start_facet_counts(
     partials = f"{counts_dir.rstrip('/')}/partials"
     current = f"{counts_dir.rstrip('/')}/current"
     check_resumable(spark, partials, checkpoint_dir)
+    # A batch is read anew by each step below, with every column that it has: so it gets only those that count.
+    lines = clean_lines(export_stream(spark, landing_dir, files_per_batch)).select("line_id", "exported_at", "origin_region")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        fresh = unseen_rows(clean_lines(batch), "line_id", "exported_at", f"{checkpoint_dir}-lines", batch_id)
+        fresh = unseen_rows(batch, "line_id", "exported_at", f"{checkpoint_dir}-lines", batch_id)
         write_batch(fresh.groupBy("origin_region").agg(F.count(F.lit(1)).alias("n_lines")), partials, batch_id)
         publish_tables(spark, {COUNTS: _sum_partials(spark, partials)}, [COUNTS], current)
 
-    return (
-        export_stream(spark, landing_dir, files_per_batch)
-        .writeStream.foreachBatch(update)
-        .option("checkpointLocation", checkpoint_dir)
-        .start()
-    )
+    return lines.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint_dir).start()
 
 
 def current_counts(spark: SparkSession, counts_dir: str) -> DataFrame:

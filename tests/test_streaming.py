@@ -134,3 +134,14 @@ def test_streams_go_on_after_a_batch_without_rows(spark):
         query.stop()
     assert cleaned_table(spark, f"{work}/out").count() == 5
     assert sum(r.n_lines for r in current_counts(spark, f"{work}/counts").collect()) == 5
+
+
+def test_facet_counts_read_only_the_columns_they_need(spark, capsys):
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    query = start_facet_counts(spark, f"{work}/landing", f"{work}/counts", f"{work}/ckpt")
+    land(export_files(spark)[0], f"{work}/landing", "all.parquet")
+    query.processAllAvailable()
+    query.explain()
+    query.stop()
+    plan = capsys.readouterr().out
+    assert "origin_region" in plan and "description" not in plan and "title" not in plan
